@@ -21,28 +21,39 @@ def time_bucket(ts: Column | str, seconds: float = 3600.0) -> Column:
     return F.floor(F.unix_micros(c) / F.lit(float(seconds) * _MICROS_PER_SECOND))
 
 
-def with_ordinal(df: DataFrame, bucket: Column, order: list[Column], name: str = "ordinal") -> DataFrame:
+def with_ordinal(
+    df: DataFrame,
+    bucket: Column,
+    order: list[Column],
+    name: str = "ordinal",
+    partition_cols: list[str] | None = None,
+) -> DataFrame:
     """Add ``name`` = 1-based position of each row in the order (bucket, *order).
 
     ``bucket`` must not decrease along ``order`` (a null bucket sorts first),
-    so the position is the row's rank in ``order`` itself.
+    so the position is the row's rank in ``order`` itself. With
+    ``partition_cols`` the positions restart in every partition group.
     """
+    parts = partition_cols or []
     tagged = df.withColumn("_bucket", bucket)
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_bucket_rows"))
+    counts = tagged.groupBy(*parts, "_bucket").agg(F.count(F.lit(1)).alias("_bucket_rows"))
+    prior = (
+        Window.partitionBy(*parts)
+        .orderBy(F.col("_bucket").asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
     offsets = counts.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_bucket_rows").over(
-                Window.orderBy(F.col("_bucket").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_offset"),
+        *[F.col(p).alias(f"_o_{p}") for p in parts],
+        F.col("_bucket").alias("_o_bucket"),
+        F.coalesce(F.sum("_bucket_rows").over(prior), F.lit(0)).alias("_offset"),
     )
-    within = Window.partitionBy("_bucket").orderBy(*order)
+    within = Window.partitionBy(*parts, "_bucket").orderBy(*order)
     numbered = tagged.withColumn("_rank", F.row_number().over(within))
+    cond = numbered["_bucket"].eqNullSafe(offsets["_o_bucket"])
+    for p in parts:
+        cond = cond & numbered[p].eqNullSafe(offsets[f"_o_{p}"])
     return (
-        numbered.join(offsets, numbered["_bucket"].eqNullSafe(offsets["_bucket"]), "left")
-        .drop(offsets["_bucket"])
+        numbered.join(offsets, cond, "left")
         .withColumn(name, (F.col("_offset") + F.col("_rank")).cast("long"))
-        .drop("_bucket", "_rank", "_offset")
+        .drop("_bucket", "_rank", "_offset", "_o_bucket", *[f"_o_{p}" for p in parts])
     )
