@@ -1,0 +1,64 @@
+"""Synthetic labelled transactions, for smoke runs when no export exists yet.
+
+Generated with ``spark.range``: every random value is a seeded hash of
+(row id, seed, column) turned into a uniform, and normals come from the
+Box-Muller transform, so the table does not depend on partitioning. Exactly
+``int(rows * fraud_ratio)`` rows are fraud, chosen by hash rank. Time is
+sorted with row_idx and uniform over one day.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riskloom.operators.ordering import with_ordinal
+from riskloom.schemas import RAW_TRANSACTION_SCHEMA, V_COLUMNS
+
+# Columns shifted for fraud rows, and the shift's mean and std.
+FRAUD_SHIFTED = ["V4", "V10", "V12", "V14", "V17"]
+FRAUD_SHIFT = (1.8, 0.35)
+AMOUNT_FRAUD = (380.0, 110.0)
+AMOUNT_GENUINE = (92.0, 45.0)
+SECONDS_PER_DAY = 86400
+
+
+def _uniform(seed: int, salt: str) -> Column:
+    h = F.xxhash64(F.col("id"), F.lit(seed), F.lit(salt))
+    return (F.pmod(h, F.lit(1 << 52)).cast("double") + F.lit(0.5)) / F.lit(float(1 << 52))
+
+
+def _normal(seed: int, salt: str) -> Column:
+    u1, u2 = _uniform(seed, salt + "a"), _uniform(seed, salt + "b")
+    return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
+
+
+def synthetic_transactions(
+    spark: SparkSession, rows: int = 240, fraud_ratio: float = 0.15, seed: int = 42
+) -> DataFrame:
+    """A raw labelled table with the export's columns."""
+    positives = int(rows * fraud_ratio)
+    base = spark.range(rows).withColumns({"_label_key": F.xxhash64(F.col("id"), F.lit(seed), F.lit("label")), "_u": _uniform(seed, "time")})
+    ranked = with_ordinal(base, F.shiftright("_label_key", 54), [F.col("_label_key"), F.col("id")], "_lr")
+    ranked = with_ordinal(ranked, F.floor(F.col("_u") * F.lit(1024.0)), [F.col("_u"), F.col("id")], "_tr")
+    fraud = F.col("_lr") <= F.lit(positives)
+    amount = F.greatest(
+        F.when(fraud, F.lit(AMOUNT_FRAUD[0]) + F.lit(AMOUNT_FRAUD[1]) * _normal(seed, "amount"))
+        .otherwise(F.lit(AMOUNT_GENUINE[0]) + F.lit(AMOUNT_GENUINE[1]) * _normal(seed, "amount")),
+        F.lit(1.0),
+    )
+    cols = {
+        "row_idx": (F.col("_tr") - F.lit(1)).cast("long"),
+        "Time": F.floor(F.col("_u") * F.lit(float(SECONDS_PER_DAY))).cast("double"),
+        "Amount": F.round(amount, 2),
+        "Class": fraud.cast("int"),
+    }
+    for c in V_COLUMNS:
+        v = _normal(seed, c)
+        if c in FRAUD_SHIFTED:
+            v = v + F.when(fraud, F.lit(FRAUD_SHIFT[0]) + F.lit(FRAUD_SHIFT[1]) * _normal(seed, c + "shift")).otherwise(F.lit(0.0))
+        cols[c] = v
+    out = ranked.withColumns(cols)
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in RAW_TRANSACTION_SCHEMA.fields])
