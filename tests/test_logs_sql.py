@@ -42,3 +42,19 @@ def test_job_matches_sql(spark, data_root, folder, name, job, sql, key):
     if key is None:
         key = [c for c in actual.columns if c != "errors"]
     assert_match(actual, expected, key)
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_interval_lookup_paths_agree(spark, odd_dir, strict):
+    from pyspark.sql import functions as F
+
+    from riskloom.operators import registry as R
+
+    reg = monitoring.registry(spark, odd_dir)
+    events = monitoring.scored_events(spark, odd_dir).select("transaction_id", "event_timestamp", "stored_at")
+    cols = {"model_version": "active_version"}
+    a = R.lookup_active(events, "event_timestamp", R.active_intervals(reg), cols, strict=strict)
+    b = R.lookup_active(events, "event_timestamp", R.active_intervals(reg), cols, strict=strict, nested_loop_max=0)
+    key = ["transaction_id", "event_timestamp", "stored_at"]
+    assert_match(spark_pdf(a), spark_pdf(b), key + ["active_version"])
+    assert a.count() == events.count()
