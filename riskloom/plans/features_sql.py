@@ -155,3 +155,17 @@ SELECT feature_name,
        round_even(greatest(stddev_pop(v), 1e-6) * 1000000, 0) / 1000000 AS std
 FROM long GROUP BY feature_name
 """
+
+INJECT_DRIFT_SQL = f"""
+WITH {_ENRICHED},
+first AS (
+  SELECT CAST(row_number() OVER (ORDER BY transaction_timestamp, row_idx) AS INTEGER) AS seq, *
+  FROM enriched ORDER BY transaction_timestamp, row_idx LIMIT 120
+)
+SELECT seq, row_idx,
+       CASE WHEN seq >= 70 THEN Amount * 3.5 ELSE Amount END AS Amount,
+       CASE WHEN seq >= 70 THEN amount_to_avg_ratio * 2.0 ELSE amount_to_avg_ratio END AS amount_to_avg_ratio,
+       CASE WHEN seq >= 70 THEN txn_velocity_score * 1.75 ELSE txn_velocity_score END AS txn_velocity_score,
+       CASE WHEN seq >= 70 THEN risk_aggregation_score * 2.4 ELSE risk_aggregation_score END AS risk_aggregation_score
+FROM first
+"""

@@ -368,3 +368,35 @@ SELECT account_id, window_start, window_start + INTERVAL 10 MINUTE AS window_end
        count(*) AS window_txn_count, avg(Amount) AS window_avg_amount
 FROM starts GROUP BY account_id, window_start
 """
+
+VALIDATE_TRANSACTIONS_SQL = f"""
+WITH {_DECODED}
+SELECT topic, kafka_partition, kafka_offset, transaction_id,
+       len(errors) = 0 AS valid, errors
+FROM (
+  SELECT *, CASE WHEN NOT parse_ok THEN ['value'] ELSE list_filter([
+      CASE WHEN transaction_id IS NULL THEN 'transaction_id' END,
+      CASE WHEN account_id IS NULL THEN 'account_id' END,
+      CASE WHEN merchant_category IS NULL THEN 'merchant_category' END,
+      CASE WHEN transaction_type IS NULL THEN 'transaction_type' END,
+      CASE WHEN region IS NULL THEN 'region' END,
+      CASE WHEN event_time IS NULL THEN 'event_time' END,
+      CASE WHEN Amount IS NULL THEN 'Amount' END,
+      CASE WHEN account_age_days IS NULL THEN 'account_age_days' END,
+      CASE WHEN hour_of_day IS NULL THEN 'hour_of_day' END,
+      CASE WHEN Amount IS NOT NULL AND (NOT (isfinite(Amount) OR isinf(Amount)) OR Amount < 0) THEN 'Amount_range' END,
+      CASE WHEN account_age_days < 0 THEN 'account_age_days_range' END,
+      CASE WHEN hour_of_day < 0 OR hour_of_day > 23 THEN 'hour_of_day_range' END
+    ], lambda x: x IS NOT NULL) END AS errors
+  FROM typed
+)
+"""
+
+BUSIEST_ACCOUNT_WINDOWS_SQL = f"""
+WITH w AS ({SLIDING_ACCOUNT_FEATURES_SQL})
+SELECT CAST(row_number() OVER (ORDER BY window_txn_count DESC, account_id, window_start) AS INTEGER) AS rank,
+       account_id, window_start, window_end, window_txn_count, window_avg_amount
+FROM w
+ORDER BY window_txn_count DESC, account_id, window_start
+LIMIT 10
+"""

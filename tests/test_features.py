@@ -65,3 +65,15 @@ def test_approx_profile_rank_error(spark, data_dir):
         lo, hi = bisect.bisect_left(values, v), bisect.bisect_right(values, v) - 1
         target = max(0, math.ceil(q * n) - 1)
         assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_drift_baseline_matches_sql(spark, data_dir):
+    from riskloom.plans import drift
+
+    assert_match(spark_pdf(drift.drift_baseline(spark, data_dir)), duck(data_dir, S.DRIFT_BASELINE_SQL), ["feature_name"])
+
+
+def test_inject_drift_matches_sql(spark, data_dir):
+    from riskloom.plans import drift
+
+    assert_match(spark_pdf(drift.inject_drift(spark, data_dir)), duck(data_dir, S.INJECT_DRIFT_SQL), ["seq"])

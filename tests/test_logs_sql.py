@@ -30,6 +30,8 @@ CASES = [
     ("dedupe_messages", messages.dedupe_messages, Q.DEDUPE_MESSAGES_SQL, ["transaction_id"]),
     ("late_messages", messages.late_messages, Q.LATE_MESSAGES_SQL, ["kafka_partition", "kafka_offset"]),
     ("sliding_account_features", messages.sliding_account_features, Q.SLIDING_ACCOUNT_FEATURES_SQL, ["account_id", "window_start"]),
+    ("validate_transactions", messages.validate_transactions, Q.VALIDATE_TRANSACTIONS_SQL, ["topic", "kafka_partition", "kafka_offset", "transaction_id", "valid"]),
+    ("busiest_account_windows", messages.busiest_account_windows, Q.BUSIEST_ACCOUNT_WINDOWS_SQL, ["rank"]),
 ]
 
 
@@ -58,3 +60,54 @@ def test_interval_lookup_paths_agree(spark, odd_dir, strict):
     key = ["transaction_id", "event_timestamp", "stored_at"]
     assert_match(spark_pdf(a), spark_pdf(b), key + ["active_version"])
     assert a.count() == events.count()
+
+
+def test_published_messages_decode_back(spark, sf0001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from riskloom.operators import messages as Msg
+    from riskloom.plans import features
+
+    published = messages.publish_transactions(spark, sf0001, target=str(tmp_path / "topic"))
+    framed = published.select(
+        F.lit("transactions.raw").alias("topic"),
+        F.lit(0).alias("kafka_partition"),
+        F.monotonically_increasing_id().alias("kafka_offset"),
+        "msg_key",
+        "value",
+        F.current_timestamp().alias("kafka_ts"),
+    )
+    decoded = Msg.decode(framed)
+    enriched = features.enriched_frame(spark, sf0001)
+    joined = decoded.join(enriched, "transaction_id")
+    assert joined.count() == enriched.count() == decoded.count()
+    same = (
+        (F.col("event_time") == F.col("transaction_timestamp"))
+        & (decoded["Amount"] == enriched["Amount"])
+        & (decoded["account_id"] == enriched["account_id"])
+        & (decoded["region"] == enriched["region"])
+        & (decoded["hour_of_day"] == enriched["hour_of_day"])
+        & (decoded["account_age_days"] == enriched["account_age_days"])
+    )
+    assert joined.where(~same).count() == 0
+
+
+def test_latency_percentile_rank_error(spark, odd_dir):
+    import bisect
+
+    got = {r["model_version"]: r for r in monitoring.latency_percentiles(spark, odd_dir).collect()}
+    values = duck(
+        odd_dir,
+        """SELECT model_version, list_sort(list(latency_ms)) AS v
+           FROM (SELECT DISTINCT * FROM scored_event_log)
+           WHERE latency_ms IS NOT NULL AND latency_ms >= 0 GROUP BY model_version""",
+    )
+    assert set(got) == set(values["model_version"])
+    for _, row in values.iterrows():
+        v = list(row["v"])
+        r = got[row["model_version"]]
+        assert r["events"] == len(v) and r["max_latency_ms"] == v[-1]
+        for q, x in [(0.5, r["p50"]), (0.95, r["p95"]), (0.99, r["p99"])]:
+            lo, hi = bisect.bisect_left(v, x), bisect.bisect_right(v, x) - 1
+            target = max(0, -(-int(q * len(v) * 1000) // 1000) - 1)
+            assert lo - 0.01 * len(v) - 1 <= target <= hi + 0.01 * len(v) + 1
