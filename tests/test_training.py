@@ -74,3 +74,18 @@ def test_saved_model_scores_the_same(spark, sf001, tmp_path):
     a = {r["row_idx"]: r["fraud_probability"] for r in Tr.probabilities(model, vec).collect()}
     b = {r["row_idx"]: r["fraud_probability"] for r in Tr.probabilities(reloaded, Tr.vectors(prepared.test_rows, fitted)).collect()}
     assert a == b
+
+
+def test_score_with_saved_model(spark, sf0001, tmp_path):
+    from riskloom.operators import training as Tr
+
+    enriched = features.enriched_frame(spark, sf0001)
+    prepared = training.PreparedSplit(enriched)
+    model = Tr.fit_candidate("logistic_regression", prepared.train, prepared.counts)
+    folder = str(tmp_path / "m")
+    Tr.save_model(model, prepared.fitted, "logistic_regression", folder, spark)
+    scored = Tr.score_with_model(spark, folder, enriched)
+    assert scored.count() == enriched.count()
+    assert scored.where((F.col("fraud_probability") < 0) | (F.col("fraud_probability") > 1)).count() == 0
+    with pytest.raises(ValueError):
+        Tr.score_with_model(spark, folder, enriched.drop("region"))
