@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.operators.quantiles import exact_medians
+from riskloom.operators.quantiles import dlit, exact_medians, quote
 from riskloom.schemas import CATEGORICAL_FEATURE_NAMES
 
 TARGET = "is_fraud"
@@ -82,17 +83,28 @@ def fit(df: DataFrame, spec: FeatureSpec) -> Preprocessing:
     per categorical feature."""
     numeric = spec.numeric
     prepared = df.select(*[_as_double(c).alias(c) for c in numeric], *[F.col(c).cast("string").alias(c) for c in spec.categorical])
+    # The passes below scan the input several times; keep it instead of
+    # recomputing its plan (for example the enrichment's windows) per pass.
+    prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _fit_prepared(prepared, spec)
+    finally:
+        prepared.unpersist()
+
+
+def _fit_prepared(prepared: DataFrame, spec: FeatureSpec) -> Preprocessing:
+    numeric = spec.numeric
     medians = exact_medians(prepared, numeric) if numeric else {}
     moments = []
-    for c in numeric:
-        filled = F.when(F.col(c).isNull() | F.isnan(c), F.lit(medians[c])).otherwise(F.col(c))
-        moments += [F.avg(filled).alias(f"m_{c}"), F.stddev_pop(filled).alias(f"s_{c}")]
-    stats = prepared.agg(*moments).first() if numeric else None
+    for i, c in enumerate(numeric):
+        filled = _filled_sql(c, medians[c])
+        moments += [f"avg({filled}) AS m_{i}", f"stddev_pop({filled}) AS s_{i}"]
+    stats = prepared.selectExpr(*moments).first() if numeric else None
     fitted_numeric = []
-    for c in numeric:
-        scale = stats[f"s_{c}"]
+    for i, c in enumerate(numeric):
+        scale = stats[f"s_{i}"]
         scale = 1.0 if scale is None or scale == 0 else float(scale)
-        fitted_numeric.append((c, medians[c], stats[f"m_{c}"], scale))
+        fitted_numeric.append((c, medians[c], stats[f"m_{i}"], scale))
 
     fitted_categorical = []
     if spec.categorical:
@@ -125,15 +137,34 @@ def preprocessing_frame(spark: SparkSession, fitted: Preprocessing) -> DataFrame
     )
 
 
-def _string_array(values: list[str]) -> Column:
-    # One JVM call for the whole list: a literal joined on a separator that no
-    # category contains, split back into an array (folded to a constant).
-    sep = "\u001f"
-    if not values:
-        return F.array().cast("array<string>")
-    if any(sep in v for v in values):
-        return F.array(*[F.lit(v) for v in values])
-    return F.split(F.lit(sep.join(values)), sep)
+def _filled_sql(c: str, fill: float | None) -> str:
+    """SQL for a numeric column as double with null and NaN replaced by ``fill``."""
+    x = f"CAST({quote(c)} AS DOUBLE)"
+    fill_sql = "CAST(NULL AS DOUBLE)" if fill is None else dlit(fill)
+    return f"CASE WHEN {x} IS NULL OR isnan({x}) THEN {fill_sql} ELSE {x} END"
+
+
+def _string_sql(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def vector_sql(fitted: Preprocessing) -> str:
+    """SQL text of the input vector (see ``vector_column``): one JVM call to build."""
+    blocks = []
+    if fitted.numeric:
+        parts = [
+            f"({_filled_sql(c, fill)} - {dlit(center)}) / {dlit(scale)}"
+            for c, fill, center, scale in fitted.numeric
+        ]
+        blocks.append(f"array({', '.join(parts)})")
+    for c, mode, cats in fitted.categorical:
+        mode_sql = "CAST(NULL AS STRING)" if mode is None else _string_sql(mode)
+        value = f"coalesce(CAST({quote(c)} AS STRING), {mode_sql})"
+        cat_array = f"array({', '.join(_string_sql(v) for v in cats)})" if cats else "CAST(array() AS ARRAY<STRING>)"
+        blocks.append(f"transform({cat_array}, cat -> CASE WHEN cat = {value} THEN 1.0D ELSE 0.0D END)")
+    if not blocks:
+        return "CAST(array() AS ARRAY<DOUBLE>)"
+    return f"concat({', '.join(blocks)})" if len(blocks) > 1 else blocks[0]
 
 
 def vector_column(fitted: Preprocessing) -> Column:
@@ -142,17 +173,4 @@ def vector_column(fitted: Preprocessing) -> Column:
     Null or NaN numerics take the fill value; a null category takes the mode;
     a value unseen in fitting gives an all-zero block.
     """
-    parts = []
-    for c, fill, center, scale in fitted.numeric:
-        x = F.col(c).cast("double")
-        filled = F.when(x.isNull() | F.isnan(x), F.lit(fill)).otherwise(x)
-        parts.append((filled - F.lit(center)) / F.lit(scale))
-    blocks = [F.array(*parts)] if parts else []
-    for c, mode, cats in fitted.categorical:
-        value = F.coalesce(F.col(c).cast("string"), F.lit(mode))
-        blocks.append(
-            F.transform(_string_array(cats), lambda cat: F.when(cat == value, F.lit(1.0)).otherwise(F.lit(0.0)))
-        )
-    if not blocks:
-        return F.array().cast("array<double>")
-    return F.concat(*blocks) if len(blocks) > 1 else blocks[0]
+    return F.expr(vector_sql(fitted))

@@ -16,6 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def dlit(x: float) -> str:
+    """A double as an exact SQL literal (shortest round-trip decimal, D suffix)."""
+    return f"{float(x)!r}D"
+
+
 @dataclass
 class _Probe:
     key: str
@@ -26,30 +36,15 @@ class _Probe:
     value: float | None = None
 
 
-def _long_form(df: DataFrame, columns: list[str]) -> DataFrame:
-    pairs = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(c).alias("k"), F.col(c).cast("double").alias("v"))
-                for c in columns
-            ]
-        )
-    ).alias("p")
-    return (
-        df.select(pairs)
-        .select("p.k", "p.v")
-        .where(F.col("v").isNotNull() & ~F.isnan("v"))
-    )
-
-
 def column_summaries(df: DataFrame, columns: list[str]) -> dict[str, tuple[int, float, float]]:
     """Count, min and max of the non-null, non-NaN values of each column."""
     exprs = []
-    for c in columns:
-        v = F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))
-        exprs += [F.count(v).alias(f"n_{c}"), F.min(v).alias(f"lo_{c}"), F.max(v).alias(f"hi_{c}")]
-    row = df.agg(*exprs).first()
-    return {c: (int(row[f"n_{c}"]), row[f"lo_{c}"], row[f"hi_{c}"]) for c in columns}
+    for i, c in enumerate(columns):
+        x = f"CAST({quote(c)} AS DOUBLE)"
+        v = f"CASE WHEN NOT isnan({x}) THEN {x} END"
+        exprs += [f"count({v}) AS n_{i}", f"min({v}) AS lo_{i}", f"max({v}) AS hi_{i}"]
+    row = df.selectExpr(*exprs).first()
+    return {c: (int(row[f"n_{i}"]), row[f"lo_{i}"], row[f"hi_{i}"]) for i, c in enumerate(columns)}
 
 
 def exact_order_statistics(
@@ -73,28 +68,24 @@ def exact_order_statistics(
             if not 0 <= r < n:
                 raise ValueError(f"rank {r} out of range for {c} with {n} values")
             probes.append(_Probe(c, r, lo, hi, 0, lo if lo == hi else None))
-    long_df = _long_form(df, columns) if len(columns) > 1 else (
-        df.select(F.lit(columns[0]).alias("k"), F.col(columns[0]).cast("double").alias("v"))
-        .where(F.col("v").isNotNull() & ~F.isnan("v"))
-    )
-
     while True:
         open_probes = [p for p in probes if p.value is None]
         if not open_probes:
             break
         ranges = sorted({(p.key, p.lo, p.hi) for p in open_probes})
-        ids = []
+        # Each row tests only its own columns' open ranges (usually one or two).
+        # The expression is written as SQL text: one JVM call however many ranges.
+        entries = []
         for i, (k, lo, hi) in enumerate(ranges):
-            inside = (F.col("k") == F.lit(k)) & (F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi))
-            bucket = F.least(
-                F.floor((F.col("v") - F.lit(lo)) / F.lit(hi - lo) * F.lit(float(buckets))),
-                F.lit(buckets - 1),
+            v = f"CAST({quote(k)} AS DOUBLE)"
+            entries.append(
+                f"CASE WHEN {v} IS NOT NULL AND NOT isnan({v}) AND {v} >= {dlit(lo)} AND {v} <= {dlit(hi)} "
+                f"THEN named_struct('r', {i}, 'b', least(floor(({v} - {dlit(lo)}) / {dlit(hi - lo)} * {dlit(buckets)}), {buckets - 1}), 'v', {v}) END"
             )
-            ids.append(F.when(inside, F.struct(F.lit(i).alias("r"), bucket.alias("b"))))
         hist = (
-            long_df.select(F.explode(F.array_compact(F.array(*ids))).alias("t"), F.col("v"))
+            df.selectExpr(f"explode(array_compact(array({', '.join(entries)}))) AS t")
             .groupBy(F.col("t.r").alias("r"), F.col("t.b").alias("b"))
-            .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+            .agg(F.count(F.lit(1)).alias("n"), F.min("t.v").alias("lo"), F.max("t.v").alias("hi"))
             .collect()
         )
         by_range: dict[int, list] = {}

@@ -89,3 +89,28 @@ def test_score_with_saved_model(spark, sf0001, tmp_path):
     assert scored.where((F.col("fraud_probability") < 0) | (F.col("fraud_probability") > 1)).count() == 0
     with pytest.raises(ValueError):
         Tr.score_with_model(spark, folder, enriched.drop("region"))
+
+
+def test_fit_preprocessing_matches_numpy(spark, data_root):
+    import numpy as np
+
+    from riskloom.plans.features_sql import ENRICHED_TRANSACTIONS_SQL
+    from tests.oracle import duck
+
+    data_dir = os.path.join(data_root, "odd")
+    enriched = duck(data_dir, ENRICHED_TRANSACTIONS_SQL)
+    fitted = {r["feature_name"]: r for r in training.fit_preprocessing(spark, data_dir).collect()}
+    for name, r in fitted.items():
+        if r["kind"] == "numeric":
+            x = enriched[name].astype(float).to_numpy()
+            med = float(np.median(x[~np.isnan(x)]))
+            assert math.isclose(r["fill"], med, rel_tol=1e-12, abs_tol=1e-12), name
+            filled = np.where(np.isnan(x), med, x)
+            assert math.isclose(r["center"], filled.mean(), rel_tol=1e-9, abs_tol=1e-9), name
+            std = filled.std()
+            assert math.isclose(r["scale"], std if std > 0 else 1.0, rel_tol=1e-9, abs_tol=1e-9), name
+        else:
+            counts = enriched[name].value_counts()
+            best = counts.max()
+            assert r["fill_text"] == min(v for v, c in counts.items() if c == best), name
+            assert r["categories"] == sorted(counts.index), name
