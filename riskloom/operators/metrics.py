@@ -105,3 +105,30 @@ def selection_score(pr_auc, f1, recall):
         + F.lit(0.3) * F.coalesce(f1, z)
         + F.lit(0.2) * F.coalesce(recall, z)
     )
+
+
+def calibration(df: DataFrame, group: list[str], label: str = "label", score: str = "score", bins: int = 10) -> DataFrame:
+    """Observed positive share against mean score in ``bins`` equal-width score bins.
+
+    Bin i holds scores in [i/bins, (i+1)/bins), the last bin also holding 1.0.
+    A plain grouped aggregate, combined map-side.
+    """
+    b = F.least(F.floor(F.col(score) * F.lit(bins)), F.lit(bins - 1)).cast("int")
+    return (
+        df.where(F.col(score).isNotNull() & ~F.isnan(score) & (F.col(score) >= 0) & (F.col(score) <= 1))
+        .groupBy(*group, b.alias("bin"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.avg(score).alias("mean_probability"),
+            F.avg(F.col(label).cast("double")).alias("observed_rate"),
+        )
+        .select(
+            *group,
+            "bin",
+            (F.col("bin") / F.lit(float(bins))).alias("bin_low"),
+            ((F.col("bin") + F.lit(1)) / F.lit(float(bins))).alias("bin_high"),
+            "rows",
+            "mean_probability",
+            "observed_rate",
+        )
+    )

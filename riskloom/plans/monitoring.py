@@ -101,6 +101,14 @@ def live_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def live_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Calibration of each model version on labelled scored events: per probability bin,
+    the number of events, their mean predicted probability and the observed fraud share."""
+    return M.calibration(
+        labelled_events(spark, data_dir), ["model_version"], label="actual_label", score="fraud_probability", bins=bins
+    )
+
+
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return Mon.latency_percentiles(distinct_rows(scored_events(spark, data_dir)))
 

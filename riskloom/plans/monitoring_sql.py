@@ -400,3 +400,11 @@ FROM w
 ORDER BY window_txn_count DESC, account_id, window_start
 LIMIT 10
 """
+
+LIVE_CALIBRATION_SQL = f"""
+WITH {_LABELLED},
+b AS (SELECT model_version, y, s, CAST(least(floor(s * 10), 9) AS INTEGER) AS bin FROM labelled WHERE s >= 0 AND s <= 1)
+SELECT model_version, bin, bin / 10.0 AS bin_low, (bin + 1) / 10.0 AS bin_high, count(*) AS "rows",
+       avg(s) AS mean_probability, avg(CAST(y AS DOUBLE)) AS observed_rate
+FROM b GROUP BY model_version, bin
+"""

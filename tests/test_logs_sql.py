@@ -32,6 +32,7 @@ CASES = [
     ("sliding_account_features", messages.sliding_account_features, Q.SLIDING_ACCOUNT_FEATURES_SQL, ["account_id", "window_start"]),
     ("validate_transactions", messages.validate_transactions, Q.VALIDATE_TRANSACTIONS_SQL, ["topic", "kafka_partition", "kafka_offset", "transaction_id", "valid"]),
     ("busiest_account_windows", messages.busiest_account_windows, Q.BUSIEST_ACCOUNT_WINDOWS_SQL, ["rank"]),
+    ("live_calibration", monitoring.live_calibration, Q.LIVE_CALIBRATION_SQL, ["model_version", "bin"]),
 ]
 
 
