@@ -57,7 +57,8 @@ def workspace(spark: SparkSession, data_dir: str) -> str:
     """Working folder for outputs derived from the tables in ``data_dir``.
 
     Each input folder gets its own subfolder so that jobs over different
-    inputs never read each other's processed tables or logs.
+    inputs never read each other's processed tables or logs, and each library
+    version its own, so a stream never resumes state written by another one.
     """
     try:
         base = spark.conf.get(_WORKSPACE_KEY)
@@ -65,8 +66,10 @@ def workspace(spark: SparkSession, data_dir: str) -> str:
         base = None
     if not base:
         base = os.path.join(checkpoint_root(spark), "riskloom")
+    from riskloom import __version__
+
     key = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
-    return os.path.join(base, key)
+    return os.path.join(base, f"v{__version__}", key)
 
 
 def fresh_folder(spark: SparkSession, data_dir: str, kind: str) -> str:
