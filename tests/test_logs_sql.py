@@ -112,3 +112,19 @@ def test_latency_percentile_rank_error(spark, odd_dir):
             lo, hi = bisect.bisect_left(v, x), bisect.bisect_right(v, x) - 1
             target = max(0, -(-int(q * len(v) * 1000) // 1000) - 1)
             assert lo - 0.01 * len(v) - 1 <= target <= hi + 0.01 * len(v) + 1
+
+
+def test_monitoring_snapshot_agrees_with_its_parts(spark, odd_dir):
+    snap = monitoring.monitoring_snapshot(spark, odd_dir).first()
+    counters = monitoring.current_metrics(spark, odd_dir).first()
+    for c in ["processed_events", "high_risk_events", "drift_alerts", "latest_model_version"]:
+        assert snap[c] == counters[c]
+    alerts = monitoring.recent_drift_alerts(spark, odd_dir, 20).orderBy("pos").collect()
+    assert [(a["feature_name"], a["direction"], a["drift_score"], a["timestamp"]) for a in snap["alerts"]] == [
+        (a["feature_name"], a["direction"], a["drift_score"], a["timestamp"]) for a in alerts
+    ]
+    events = monitoring.recent_scored_events(spark, odd_dir, 20).orderBy("pos").collect()
+    assert [(e["transaction_id"], e["fraud_probability"], e["event_timestamp"]) for e in snap["events"]] == [
+        (e["transaction_id"], e["fraud_probability"], e["event_timestamp"]) for e in events
+    ]
+    assert len(snap["alerts"]) == 20 and len(snap["events"]) == 20
