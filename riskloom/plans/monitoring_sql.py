@@ -408,3 +408,67 @@ SELECT model_version, bin, bin / 10.0 AS bin_low, (bin + 1) / 10.0 AS bin_high,
        avg(s) AS mean_probability, avg(CAST(y AS DOUBLE)) AS observed_rate
 FROM b GROUP BY model_version, bin
 """
+
+
+def _cusum_sql(segment: str | None) -> str:
+    """Recursive statement of the CUSUM detector over the ordered distinct log.
+
+    One recursion level advances every (segment, feature) detector by one
+    observation; ``segment`` is None for one detector per feature.
+    """
+    seg_col = f"{segment}" if segment else "NULL"
+    seg_out = f"s.seg AS {segment}, " if segment else ""
+    return f"""
+WITH RECURSIVE
+ev AS (
+  SELECT *, row_number() OVER (ORDER BY event_timestamp, transaction_id, stored_at, model_version, fraud_probability) AS seq
+  FROM (SELECT DISTINCT * FROM scored_event_log)
+),
+act AS (SELECT baseline_means AS bm, baseline_stds AS bs FROM model_registry
+        ORDER BY registered_at DESC, active_model_path DESC LIMIT 1),
+raw AS (
+  SELECT seq, transaction_id, event_timestamp, features.region AS region, f.name AS feature_name, f.x AS x
+  FROM ev, (SELECT unnest([
+      {{'name': 'Amount', 'x': features.Amount}},
+      {{'name': 'amount_to_avg_ratio', 'x': features.amount_to_avg_ratio}},
+      {{'name': 'txn_velocity_score', 'x': features.txn_velocity_score}},
+      {{'name': 'risk_aggregation_score', 'x': features.risk_aggregation_score}}]) AS f)
+),
+obs AS (
+  SELECT r.*, {seg_col} AS seg, act.bm[r.feature_name] AS m,
+         greatest(coalesce(act.bs[r.feature_name], 1.0), 1e-6) AS sigma,
+         row_number() OVER (PARTITION BY {seg_col}, r.feature_name ORDER BY r.seq) AS i
+  FROM raw r CROSS JOIN act
+  WHERE r.x IS NOT NULL AND (isfinite(r.x) OR isinf(r.x)) AND act.bm[r.feature_name] IS NOT NULL
+),
+steps(seg, feature_name, i, sp, sn, seq, direction, cusum, x, d, h) AS (
+  SELECT DISTINCT seg, feature_name, 0, 0.0::DOUBLE, 0.0::DOUBLE, NULL::BIGINT, NULL::VARCHAR, NULL::DOUBLE,
+         NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE
+  FROM obs
+  UNION ALL
+  SELECT seg, feature_name, i,
+         CASE WHEN sp1 > h THEN 0.0 ELSE sp1 END,
+         CASE WHEN sp1 <= h AND -sn1 > h THEN 0.0 ELSE sn1 END,
+         seq,
+         CASE WHEN sp1 > h THEN 'positive' WHEN -sn1 > h THEN 'negative' END,
+         CASE WHEN sp1 > h THEN sp1 WHEN -sn1 > h THEN -sn1 END,
+         x, d, h
+  FROM (
+    SELECT s.seg, s.feature_name, o.i, o.seq, o.x, o.x - o.m AS d, 5.0 * o.sigma AS h,
+           greatest(0.0, s.sp + (o.x - o.m) - 0.5 * o.sigma) AS sp1,
+           least(0.0, s.sn + (o.x - o.m) + 0.5 * o.sigma) AS sn1
+    FROM steps s JOIN obs o
+      ON o.feature_name = s.feature_name AND o.seg IS NOT DISTINCT FROM s.seg AND o.i = s.i + 1
+  )
+)
+SELECT {seg_out}s.seq, e.transaction_id, {"" if segment else "e.event_timestamp, "}s.feature_name, s.direction,
+       {_r4("abs(s.d)")} AS drift_score, {_r4("s.cusum")} AS cusum_value,
+       {_r4("s.h")} AS threshold, {_r4("s.x")} AS observed_value,
+       'CUSUM drift detected for ' || s.feature_name || ' with ' || s.direction || ' movement.' AS message
+FROM steps s JOIN ev e ON e.seq = s.seq
+WHERE s.direction IS NOT NULL
+"""
+
+
+CUSUM_DRIFT_ALERTS_SQL = _cusum_sql(None)
+CUSUM_DRIFT_BY_REGION_SQL = _cusum_sql("region")
