@@ -169,3 +169,44 @@ SELECT seq, row_idx,
        CASE WHEN seq >= 70 THEN risk_aggregation_score * 2.4 ELSE risk_aggregation_score END AS risk_aggregation_score
 FROM first
 """
+
+
+def _stress_statement() -> str:
+    from riskloom.plans.monitoring_sql import _cusum_steps, _r4
+
+    features = ["Amount", "amount_to_avg_ratio", "txn_velocity_score", "risk_aggregation_score"]
+    factors = {"Amount": 3.5, "amount_to_avg_ratio": 2.0, "txn_velocity_score": 1.75, "risk_aggregation_score": 2.4}
+    injected = ", ".join(
+        f"CASE WHEN seq >= 70 THEN {f} * {k} ELSE {f} END AS {f}" for f, k in factors.items()
+    )
+    base = f"""{_ENRICHED[1:]},
+base AS (
+  SELECT f.name AS feature_name,
+         round_even(avg(f.x) * 1000000, 0) / 1000000 AS m,
+         round_even(greatest(stddev_pop(f.x), 1e-6) * 1000000, 0) / 1000000 AS s
+  FROM enriched, (SELECT unnest([{", ".join(f"{{'name': '{f}', 'x': {f}}}" for f in features)}]) AS f)
+  GROUP BY f.name
+),
+replay AS (
+  SELECT seq, {injected} FROM (
+    SELECT CAST(row_number() OVER (ORDER BY transaction_timestamp, row_idx) AS INTEGER) AS seq, *
+    FROM enriched ORDER BY transaction_timestamp, row_idx LIMIT 120)
+)"""
+    obs = f"""
+  SELECT NULL AS seg, r.seq, f.name AS feature_name, f.x AS x, b.m, greatest(b.s, 1e-6) AS sigma,
+         row_number() OVER (PARTITION BY f.name ORDER BY r.seq) AS i
+  FROM replay r, (SELECT unnest([{", ".join(f"{{'name': '{f}', 'x': r.{f}}}" for f in features)}]) AS f)
+  JOIN base b ON b.feature_name = f.name"""
+    rank = "CASE s.feature_name " + " ".join(f"WHEN '{f}' THEN {i}" for i, f in enumerate(features)) + " END"
+    return f"""{_cusum_steps(base, obs)}
+SELECT CAST(s.seq AS INTEGER) AS seq, alert_ordinal, alert_ordinal % 3 = 0 AS retrain_trigger,
+       s.feature_name, s.direction,
+       {_r4("abs(s.d)")} AS drift_score, {_r4("s.cusum")} AS cusum_value,
+       {_r4("s.h")} AS threshold, {_r4("s.x")} AS observed_value,
+       'CUSUM drift detected for ' || s.feature_name || ' with ' || s.direction || ' movement.' AS message
+FROM (SELECT *, row_number() OVER (ORDER BY seq, {rank.replace("s.feature_name", "feature_name")}) AS alert_ordinal
+      FROM steps WHERE direction IS NOT NULL) s
+"""
+
+
+DRIFT_STRESS_TEST_SQL = _stress_statement()

@@ -410,37 +410,33 @@ FROM b GROUP BY model_version, bin
 """
 
 
-def _cusum_sql(segment: str | None) -> str:
-    """Recursive statement of the CUSUM detector over the ordered distinct log.
-
-    One recursion level advances every (segment, feature) detector by one
-    observation; ``segment`` is None for one detector per feature.
-    """
-    seg_col = f"{segment}" if segment else "NULL"
-    seg_out = f"s.seg AS {segment}, " if segment else ""
-    return f"""
-WITH RECURSIVE
+_ORDERED_LOG = """
 ev AS (
   SELECT *, row_number() OVER (ORDER BY event_timestamp, transaction_id, stored_at, model_version, fraud_probability) AS seq
   FROM (SELECT DISTINCT * FROM scored_event_log)
+)"""
+
+# Stream handling order: stored_at, then event time and id; a row whose
+# (event time, id) is not above every earlier row's is skipped.
+_HANDLED_LOG = """
+logged AS (
+  SELECT *, max({'t': event_timestamp, 'i': transaction_id}) OVER (
+           ORDER BY stored_at, event_timestamp, transaction_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen,
+         row_number() OVER (ORDER BY stored_at, event_timestamp, transaction_id) AS seq
+  FROM scored_event_log
 ),
-act AS (SELECT baseline_means AS bm, baseline_stds AS bs FROM model_registry
-        ORDER BY registered_at DESC, active_model_path DESC LIMIT 1),
-raw AS (
-  SELECT seq, transaction_id, event_timestamp, features.region AS region, f.name AS feature_name, f.x AS x
-  FROM ev, (SELECT unnest([
-      {{'name': 'Amount', 'x': features.Amount}},
-      {{'name': 'amount_to_avg_ratio', 'x': features.amount_to_avg_ratio}},
-      {{'name': 'txn_velocity_score', 'x': features.txn_velocity_score}},
-      {{'name': 'risk_aggregation_score', 'x': features.risk_aggregation_score}}]) AS f)
-),
-obs AS (
-  SELECT r.*, {seg_col} AS seg, act.bm[r.feature_name] AS m,
-         greatest(coalesce(act.bs[r.feature_name], 1.0), 1e-6) AS sigma,
-         row_number() OVER (PARTITION BY {seg_col}, r.feature_name ORDER BY r.seq) AS i
-  FROM raw r CROSS JOIN act
-  WHERE r.x IS NOT NULL AND (isfinite(r.x) OR isinf(r.x)) AND act.bm[r.feature_name] IS NOT NULL
-),
+ev AS (
+  SELECT * EXCLUDE (seen) FROM logged
+  WHERE seen IS NULL OR {'t': event_timestamp, 'i': transaction_id} > seen
+)"""
+
+
+def _cusum_steps(source_ctes: str, obs_select: str) -> str:
+    """The recursive detector over ``obs`` (seg, feature_name, i, seq, x, m, sigma)."""
+    return f"""
+WITH RECURSIVE
+{source_ctes},
+obs AS ({obs_select}),
 steps(seg, feature_name, i, sp, sn, seq, direction, cusum, x, d, h) AS (
   SELECT DISTINCT seg, feature_name, 0, 0.0::DOUBLE, 0.0::DOUBLE, NULL::BIGINT, NULL::VARCHAR, NULL::DOUBLE,
          NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE
@@ -460,11 +456,46 @@ steps(seg, feature_name, i, sp, sn, seq, direction, cusum, x, d, h) AS (
     FROM steps s JOIN obs o
       ON o.feature_name = s.feature_name AND o.seg IS NOT DISTINCT FROM s.seg AND o.i = s.i + 1
   )
-)
-SELECT {seg_out}s.seq, e.transaction_id, {"" if segment else "e.event_timestamp, "}s.feature_name, s.direction,
+)"""
+
+
+def _log_observations(segment: str | None) -> str:
+    seg_col = segment if segment else "NULL"
+    return f"""
+  SELECT r.*, {seg_col} AS seg, act.bm[r.feature_name] AS m,
+         greatest(coalesce(act.bs[r.feature_name], 1.0), 1e-6) AS sigma,
+         row_number() OVER (PARTITION BY {seg_col}, r.feature_name ORDER BY r.seq) AS i
+  FROM (
+    SELECT seq, transaction_id, event_timestamp, features.region AS region, f.name AS feature_name, f.x AS x
+    FROM ev, (SELECT unnest([
+        {{'name': 'Amount', 'x': features.Amount}},
+        {{'name': 'amount_to_avg_ratio', 'x': features.amount_to_avg_ratio}},
+        {{'name': 'txn_velocity_score', 'x': features.txn_velocity_score}},
+        {{'name': 'risk_aggregation_score', 'x': features.risk_aggregation_score}}]) AS f)
+  ) r CROSS JOIN act
+  WHERE r.x IS NOT NULL AND (isfinite(r.x) OR isinf(r.x)) AND act.bm[r.feature_name] IS NOT NULL"""
+
+
+_ACT_BASELINE = """
+act AS (SELECT baseline_means AS bm, baseline_stds AS bs FROM model_registry
+        ORDER BY registered_at DESC, active_model_path DESC LIMIT 1)"""
+
+_ALERT_TAIL = f"""s.feature_name, s.direction,
        {_r4("abs(s.d)")} AS drift_score, {_r4("s.cusum")} AS cusum_value,
        {_r4("s.h")} AS threshold, {_r4("s.x")} AS observed_value,
-       'CUSUM drift detected for ' || s.feature_name || ' with ' || s.direction || ' movement.' AS message
+       'CUSUM drift detected for ' || s.feature_name || ' with ' || s.direction || ' movement.' AS message"""
+
+
+def _cusum_sql(segment: str | None) -> str:
+    """Recursive statement of the CUSUM detector over the ordered distinct log.
+
+    One recursion level advances every (segment, feature) detector by one
+    observation; ``segment`` is None for one detector per feature.
+    """
+    seg_out = f"s.seg AS {segment}, " if segment else ""
+    steps = _cusum_steps(_ORDERED_LOG + "," + _ACT_BASELINE, _log_observations(segment))
+    return f"""{steps}
+SELECT {seg_out}s.seq, e.transaction_id, {"" if segment else "e.event_timestamp, "}{_ALERT_TAIL}
 FROM steps s JOIN ev e ON e.seq = s.seq
 WHERE s.direction IS NOT NULL
 """
@@ -472,3 +503,15 @@ WHERE s.direction IS NOT NULL
 
 CUSUM_DRIFT_ALERTS_SQL = _cusum_sql(None)
 CUSUM_DRIFT_BY_REGION_SQL = _cusum_sql("region")
+
+CUSUM_DRIFT_STREAM_SQL = f"""{_cusum_steps(_HANDLED_LOG + "," + _ACT_BASELINE, _log_observations(None))}
+SELECT e.transaction_id, e.event_timestamp, {_ALERT_TAIL}
+FROM steps s JOIN ev e ON e.seq = s.seq
+WHERE s.direction IS NOT NULL
+"""
+
+STREAM_COUNTERS_SQL = """
+SELECT (SELECT count(*) FROM scored_event_log) AS processed_events,
+       (SELECT count(*) FROM scored_event_log WHERE risk_level = 'HIGH') AS high_risk_events,
+       (SELECT count(*) FROM drift_alert_log) AS drift_alerts
+"""
