@@ -210,3 +210,55 @@ FROM (SELECT *, row_number() OVER (ORDER BY seq, {rank.replace("s.feature_name",
 
 
 DRIFT_STRESS_TEST_SQL = _stress_statement()
+
+
+EVENT_LOG_APPEND_SQL = """
+SELECT transaction_id, event_timestamp, model_version, fraud_probability, stored_at FROM scored_event_log
+"""
+
+_NUMERIC_TERMS = [
+    "Time", *_V, "Amount", "account_age_days", "hour_of_day", "weekend_flag", "previous_txn_count",
+    "avg_spend_rolling", "merchant_txn_count", "time_delta_seconds", "txn_velocity_score",
+    "region_risk_score", "amount_zscore", "amount_to_avg_ratio", "risk_aggregation_score",
+]
+_CATEGORY_TERMS = ["transaction_id", "account_id", "merchant_category", "transaction_type", "region"]
+
+_SCORED = f"""
+{_ENRICHED[1:]},
+active AS (SELECT * FROM model_registry ORDER BY registered_at DESC, active_model_path DESC LIMIT 1),
+terms AS (
+  SELECT DISTINCT w.term, w.center, w.scale, w.weight
+  FROM model_weights w JOIN active a ON w.model_path = a.active_model_path
+),
+numeric_values AS (
+  SELECT transaction_id, f.term, f.x
+  FROM enriched, (SELECT unnest([{", ".join(f"{{'term': '{c}', 'x': CAST({c} AS DOUBLE)}}" for c in _NUMERIC_TERMS)}]) AS f)
+),
+category_values AS (
+  SELECT transaction_id, f.term
+  FROM enriched, (SELECT unnest([{", ".join(f"{{'term': '{c}=' || {c}}}" for c in _CATEGORY_TERMS)}]) AS f)
+),
+contributions AS (
+  SELECT e.transaction_id, t.weight AS c FROM enriched e CROSS JOIN terms t WHERE t.term = 'intercept'
+  UNION ALL
+  SELECT v.transaction_id, coalesce(t.weight * (v.x - t.center) / t.scale, 0.0)
+  FROM numeric_values v JOIN terms t ON t.term = v.term
+  UNION ALL
+  SELECT v.transaction_id, t.weight FROM category_values v JOIN terms t ON t.term = v.term
+),
+model_scores AS (
+  SELECT transaction_id, 1.0 / (1.0 + exp(-sum(c))) AS p FROM contributions GROUP BY transaction_id
+)"""
+
+SCORE_WITH_WEIGHTS_SQL = f"""
+WITH {_SCORED}
+SELECT transaction_id, p AS fraud_probability FROM model_scores
+"""
+
+BATCH_PREDICT_SQL = f"""
+WITH {_SCORED}
+SELECT s.transaction_id, round_even(s.p * 10000, 0) / 10000 AS fraud_probability,
+       CASE WHEN s.p >= 0.8 THEN 'HIGH' WHEN s.p >= 0.45 THEN 'MEDIUM' ELSE 'LOW' END AS risk_level,
+       a.model_name, a.model_version
+FROM model_scores s CROSS JOIN active a
+"""
