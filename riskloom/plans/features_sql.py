@@ -262,3 +262,36 @@ SELECT s.transaction_id, round_even(s.p * 10000, 0) / 10000 AS fraud_probability
        a.model_name, a.model_version
 FROM model_scores s CROSS JOIN active a
 """
+
+
+_TRAINING_CATEGORIES = ["account_id", "merchant_category", "transaction_type", "region"]
+
+
+def _fit_statement() -> str:
+    parts = []
+    for c in _NUMERIC_TERMS:
+        x = f"CAST({c} AS DOUBLE)"
+        parts.append(
+            f"""SELECT '{c}' AS feature_name, 'numeric' AS kind, med AS fill,
+       avg(coalesce(CASE WHEN isfinite({x}) OR isinf({x}) THEN {x} END, med)) AS center,
+       CASE WHEN stddev_pop(coalesce(CASE WHEN isfinite({x}) OR isinf({x}) THEN {x} END, med)) = 0 THEN 1.0
+            ELSE stddev_pop(coalesce(CASE WHEN isfinite({x}) OR isinf({x}) THEN {x} END, med)) END AS scale,
+       NULL::VARCHAR AS fill_text, NULL::VARCHAR[] AS categories
+FROM enriched, (SELECT median(CASE WHEN isfinite({x}) OR isinf({x}) THEN {x} END) AS med FROM enriched)
+GROUP BY med"""
+        )
+    for c in _TRAINING_CATEGORIES:
+        parts.append(
+            f"""SELECT '{c}', 'categorical', NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE,
+       (SELECT {c} FROM enriched WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1),
+       (SELECT list_sort(list(DISTINCT {c})) FROM enriched WHERE {c} IS NOT NULL)"""
+        )
+    return f"WITH {_ENRICHED[1:]}\n" + "\nUNION ALL\n".join(parts)
+
+
+FIT_PREPROCESSING_SQL = _fit_statement()
+
+FEATURE_SPEC_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    [f"('{c}', 'numeric', {i + 1}, true)" for i, c in enumerate(_NUMERIC_TERMS)]
+    + [f"('{c}', 'categorical', {i + 1}, {'false' if c == 'transaction_id' else 'true'})" for i, c in enumerate(_CATEGORY_TERMS)]
+) + ") AS t(feature_name, kind, position, used_in_training)"

@@ -515,3 +515,16 @@ SELECT (SELECT count(*) FROM scored_event_log) AS processed_events,
        (SELECT count(*) FROM scored_event_log WHERE risk_level = 'HIGH') AS high_risk_events,
        (SELECT count(*) FROM drift_alert_log) AS drift_alerts
 """
+
+MONITORING_SNAPSHOT_SQL = f"""
+WITH m AS ({CURRENT_METRICS_SQL}),
+a AS ({RECENT_DRIFT_ALERTS_SQL.replace("LIMIT 50", "LIMIT 20")}),
+e AS ({RECENT_SCORED_EVENTS_SQL.replace("LIMIT 50", "LIMIT 20")})
+SELECT m.processed_events, m.high_risk_events, m.drift_alerts, m.latest_model_version,
+       (SELECT list({{'feature_name': feature_name, 'direction': direction, 'drift_score': drift_score,
+                     'timestamp': "timestamp"}} ORDER BY pos) FROM a) AS alerts,
+       (SELECT list({{'transaction_id': transaction_id, 'fraud_probability': fraud_probability,
+                     'risk_level': risk_level, 'model_version': model_version,
+                     'event_timestamp': event_timestamp}} ORDER BY pos) FROM e) AS events
+FROM m
+"""

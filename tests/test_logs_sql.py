@@ -128,3 +128,12 @@ def test_monitoring_snapshot_agrees_with_its_parts(spark, odd_dir):
         (e["transaction_id"], e["fraud_probability"], e["event_timestamp"]) for e in events
     ]
     assert len(snap["alerts"]) == 20 and len(snap["events"]) == 20
+
+
+def test_monitoring_snapshot_statement(spark, odd_dir):
+    snap = monitoring.monitoring_snapshot(spark, odd_dir).first()
+    want = duck(odd_dir, Q.MONITORING_SNAPSHOT_SQL).iloc[0]
+    for c in ["processed_events", "high_risk_events", "drift_alerts", "latest_model_version"]:
+        assert snap[c] == want[c]
+    assert [a["drift_score"] for a in snap["alerts"]] == [a["drift_score"] for a in want["alerts"]]
+    assert [e["transaction_id"] for e in snap["events"]] == [e["transaction_id"] for e in want["events"]]

@@ -114,3 +114,15 @@ def test_fit_preprocessing_matches_numpy(spark, data_root):
             best = counts.max()
             assert r["fill_text"] == min(v for v, c in counts.items() if c == best), name
             assert r["categories"] == sorted(counts.index), name
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_preprocessing_statements(spark, data_root, folder):
+    from riskloom.plans import features_sql as FQ
+    from tests.oracle import assert_match, duck, spark_pdf
+
+    data_dir = os.path.join(data_root, folder)
+    got = spark_pdf(training.fit_preprocessing(spark, data_dir))
+    want = duck(data_dir, FQ.FIT_PREPROCESSING_SQL)
+    assert_match(got, want, ["feature_name"])
+    assert_match(spark_pdf(training.feature_spec(spark, data_dir)), duck(data_dir, FQ.FEATURE_SPEC_SQL), ["kind", "position"])
