@@ -295,3 +295,29 @@ FEATURE_SPEC_SQL = "SELECT * FROM (VALUES " + ", ".join(
     [f"('{c}', 'numeric', {i + 1}, true)" for i, c in enumerate(_NUMERIC_TERMS)]
     + [f"('{c}', 'categorical', {i + 1}, {'false' if c == 'transaction_id' else 'true'})" for i, c in enumerate(_CATEGORY_TERMS)]
 ) + ") AS t(feature_name, kind, position, used_in_training)"
+
+
+def _vector_statement() -> str:
+    fit = _fit_statement()
+    fit_body = fit[len(f"WITH {_ENRICHED[1:]}\n"):]
+    numeric = []
+    for c in _NUMERIC_TERMS:
+        x = f"CAST({c} AS DOUBLE)"
+        fill, center, scale = (f"(SELECT {col} FROM fit WHERE feature_name = '{c}')" for col in ("fill", "center", "scale"))
+        numeric.append(f"(coalesce(CASE WHEN isfinite({x}) OR isinf({x}) THEN {x} END, {fill}) - {center}) / {scale}")
+    blocks = [f"[{', '.join(numeric)}]"]
+    pivots = []
+    for i, c in enumerate(_TRAINING_CATEGORIES):
+        pivots.append(f"max(CASE WHEN feature_name = '{c}' THEN categories END) AS cats_{i}")
+        pivots.append(f"max(CASE WHEN feature_name = '{c}' THEN fill_text END) AS mode_{i}")
+        blocks.append(
+            f"list_transform(cats_{i}, lambda cat: CASE WHEN cat = coalesce({c}, mode_{i}) THEN 1.0 ELSE 0.0 END)"
+        )
+    return f"""WITH {_ENRICHED[1:]},
+fit AS ({fit_body}),
+cat_fit AS (SELECT {', '.join(pivots)} FROM fit)
+SELECT row_idx, list_concat({', '.join(blocks)}) AS features FROM enriched CROSS JOIN cat_fit
+"""
+
+
+PREPROCESS_FEATURES_SQL = _vector_statement()

@@ -126,3 +126,12 @@ def test_preprocessing_statements(spark, data_root, folder):
     want = duck(data_dir, FQ.FIT_PREPROCESSING_SQL)
     assert_match(got, want, ["feature_name"])
     assert_match(spark_pdf(training.feature_spec(spark, data_dir)), duck(data_dir, FQ.FEATURE_SPEC_SQL), ["kind", "position"])
+
+
+def test_vectors_statement(spark, data_root):
+    from riskloom.plans import features_sql as FQ
+    from tests.oracle import assert_match, duck, spark_pdf
+
+    data_dir = os.path.join(data_root, "odd")
+    got = spark_pdf(training.preprocess_features(spark, data_dir))
+    assert_match(got, duck(data_dir, FQ.PREPROCESS_FEATURES_SQL), ["row_idx"])
