@@ -150,7 +150,7 @@ SCORED_REQUIRED = [
 
 
 def scored_event_errors(scored: DataFrame) -> Column:
-    """Contract violations of a scored event, in a fixed order."""
+    """Rule violations of a scored event, in a fixed order."""
     p, lat, label = F.col("fraud_probability"), F.col("latency_ms"), F.col("actual_label")
     checks = [(c, F.col(c).isNull()) for c in SCORED_REQUIRED]
     checks += [

@@ -169,7 +169,7 @@ def stale_model_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_scored_events(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Flag every logged scored event that breaks the scored-event contract.
+    """Flag every logged scored event that breaks the scored-event record rules.
 
     Invalid rows are also written, with their errors, to a quarantine folder.
     """
