@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+MAX_HISTOGRAM_ROWS = 16384
+
+
 def quote(name: str) -> str:
     """A column name as a SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
@@ -73,6 +76,9 @@ def exact_order_statistics(
         if not open_probes:
             break
         ranges = sorted({(p.key, p.lo, p.hi) for p in open_probes})
+        # Few open ranges share MAX_HISTOGRAM_ROWS buckets (finer histograms,
+        # fewer passes); many open ranges get ``buckets`` each.
+        width = max(buckets, MAX_HISTOGRAM_ROWS // len(ranges))
         # Each row tests only its own columns' open ranges (usually one or two).
         # The expression is written as SQL text: one JVM call however many ranges.
         entries = []
@@ -80,7 +86,7 @@ def exact_order_statistics(
             v = f"CAST({quote(k)} AS DOUBLE)"
             entries.append(
                 f"CASE WHEN {v} IS NOT NULL AND NOT isnan({v}) AND {v} >= {dlit(lo)} AND {v} <= {dlit(hi)} "
-                f"THEN named_struct('r', {i}, 'b', least(floor(({v} - {dlit(lo)}) / {dlit(hi - lo)} * {dlit(buckets)}), {buckets - 1}), 'v', {v}) END"
+                f"THEN named_struct('r', {i}, 'b', least(floor(({v} - {dlit(lo)}) / {dlit(hi - lo)} * {dlit(width)}), {width - 1}), 'v', {v}) END"
             )
         hist = (
             df.selectExpr(f"explode(array_compact(array({', '.join(entries)}))) AS t")
