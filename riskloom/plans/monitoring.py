@@ -249,9 +249,9 @@ def ordered_alerts(alerts: DataFrame, bucket_seconds: float = 3600.0) -> DataFra
     return with_ordinal(distinct_rows(alerts), time_bucket("timestamp", bucket_seconds), order, "alert_ordinal")
 
 
-def retrain_triggers(spark: SparkSession, data_dir: str, every: int = 3) -> DataFrame:
+def retrain_triggers(spark: SparkSession, data_dir: str, every: int = 3, bucket_seconds: float = 3600.0) -> DataFrame:
     """Alerts that trigger a retrain: every third alert across all features."""
-    numbered = ordered_alerts(drift_alerts(spark, data_dir))
+    numbered = ordered_alerts(drift_alerts(spark, data_dir), bucket_seconds)
     return numbered.where(F.col("alert_ordinal") % every == 0).select(
         "alert_ordinal", "feature_name", "direction", "timestamp"
     )
