@@ -14,6 +14,8 @@ from riskloom.session import checkpoint_root
 
 #: Bytes of text that one step of a Python task holds at once.
 CHUNK_BYTES = 8 << 20
+#: Up to so many repeated text hashes (16 bytes each) are sent to every executor.
+BROADCAST_HASHES = 1_000_000
 
 
 def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **more: str) -> DataFrame:

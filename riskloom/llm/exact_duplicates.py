@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import lower_ascii, stored, texts
-
-#: Up to so many repeated hashes (16 bytes each) are sent to every executor.
-BROADCAST_HASHES = 1_000_000
+from riskloom.llm.common import BROADCAST_HASHES, lower_ascii, stored, texts
 
 
 def exact_duplicates(docs: DataFrame, keep: str = "smallest", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import chunks, stored, texts
+from riskloom.llm.common import BROADCAST_HASHES, chunks, stored, texts
 
 #: Length of the strings that count as repeated.
 WINDOW = 100
@@ -83,17 +83,21 @@ def _names(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(np.minimum(counts, 2), pa.int32())], ["name", "n"])
 
 
-def _filter_of(names: DataFrame) -> np.ndarray:
-    """A bit for the leading ``FILTER_BITS`` bits of each name."""
-    slot = F.shiftrightunsigned("name", 64 - FILTER_BITS)
-    filled = names.groupBy(F.shiftright(slot, 6).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(name, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")
-    ).toArrow()
+def _filter_of(keys: DataFrame) -> np.ndarray:
+    """A bit for the leading ``FILTER_BITS`` bits of each ``key``."""
+    slot = f"shiftrightunsigned(key, {64 - FILTER_BITS})"
+    filled = keys.selectExpr(f"cast(shiftright({slot}, 6) as int) as word", f"shiftleft(1L, cast({slot} & 63 as int)) as bit")
+    filled = filled.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
     out = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     out[filled.column("word").to_numpy()] = filled.column("bits").to_numpy()
     return out
 
 
+def _in_filter(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slot = (keys.view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    return (bits[slot >> 6] >> (slot & 63)) & 1 == 1
+
+
 def earlier_windows(passages: list[bytes], lead: np.ndarray) -> np.ndarray:
     """Which windows of each passage also lie in a passage listed before it.
 
@@ -159,23 +163,22 @@ def _covered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop the ranges from each text and describe what stays."""
+    """Drop the ranges from each text, or all of a copy, and describe what stays."""
     for batch in batches:
         out = []
-        for text, ranges in zip(batch.column("text"), batch.column("ranges")):
-            text, kept, at, spans = text.as_py(), hashlib.sha256(), 0, 0
-            removed = 0
-            merged: list[list[int]] = []
-            for r in sorted((r["begin"], min(r["end"], len(text))) for r in ranges.as_py() or ()):
-                if merged and r[0] <= merged[-1][1]:
-                    merged[-1][1] = max(merged[-1][1], r[1])
+        for text, copy, ranges in zip(batch.column("text"), batch.column("copy"), batch.column("ranges")):
+            text, kept, merged, at = text.as_py(), hashlib.sha256(), [], 0
+            found = [(0, len(text))] if copy.as_py() and len(text) >= WINDOW else []
+            for begin, end in sorted(found + [(r["begin"], min(r["end"], len(text))) for r in ranges.as_py() or ()]):
+                if merged and begin <= merged[-1]["end"]:
+                    merged[-1]["end"] = max(merged[-1]["end"], end)
                 else:
-                    merged.append(list(r))
-            for begin, end in merged:
-                kept.update(text[at:begin])
-                removed, at, spans = removed + end - begin, end, spans + 1
+                    merged.append({"begin": begin, "end": end})
+            for r in merged:
+                kept.update(text[at : r["begin"]])
+                at = r["end"]
             kept.update(text[at:])
-            out.append((len(text), removed, spans, kept.hexdigest(), [{"begin": a, "end": b} for a, b in merged]))
+            out.append((len(text), sum(r["end"] - r["begin"] for r in merged), len(merged), kept.hexdigest(), merged))
         n_bytes, removed, spans, digest, merged = zip(*out) if out else ((),) * 5
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in (n_bytes, removed, spans)), pa.array(digest, pa.string()),
@@ -184,6 +187,17 @@ def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _mark_copies(own: DataFrame) -> DataFrame:
+    """Add ``copy``: whether a document with a smaller id has the same text."""
+    own = own.withColumn("hash", F.unhex(F.md5("text")))
+    groups = stored(
+        own.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    )
+    small = groups.count() <= BROADCAST_HASHES
+    marked = own.join(F.broadcast(groups) if small else groups, "hash", "left")
+    return marked.select("doc_id", "text", F.expr("first_id is not null and not doc_id <=> first_id").alias("copy"))
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256, removed.
 
@@ -192,50 +206,64 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     further ahead in the same one. Null and empty texts keep their nothing; texts
     shorter than a window stay whole. Rows with the same id count as one document.
 
-    Passages whose name no other has can't repeat and go no further. Of equal
-    passages the first is compared with others of its name; the rest are covered.
+    Copies of a whole text are told by their hash. Of the other texts, passages
+    whose name no other has can't repeat and go no further. Of equal passages all
+    but the first are covered; the first is compared with others of its name.
     """
     spark, kind = docs.sparkSession, docs.schema[id_col].dataType.simpleString()
-    own = texts(docs, id_col, text_col).withColumn("text", F.encode("text", "UTF-8"))
-    names = own.select("text").mapInArrow(_names, "name long, n int").groupBy("name").agg(F.sum("n").alias("n"))
-    seen = spark.sparkContext.broadcast(_filter_of(names.where("n > 1")))
-
-    def repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = seen.value
-        for batch in chunks(batches):
-            cut = Passages(batch.column("text").to_pylist())
-            slot = cut.name.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-            hit = np.flatnonzero((bits[slot >> np.uint64(6)] >> (slot & np.uint64(63)).astype(np.int64)) & 1)
-            start, stop, text = cut.start[hit], cut.stop[hit] + WINDOW - 1, cut.text[hit]
-            content = [cut.joined[a:b] for a, b in zip(start.tolist(), stop.tolist())]
-            prints = np.fromiter(map(xxhash.xxh3_64_intdigest, content), np.uint64, len(content)).view(np.int64)
-            begin = start - cut.offsets[text]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(cut.name[hit]), pa.array(prints), batch.column("doc_id").take(pa.array(text)), pa.array(begin),
-                 pa.array(begin + cut.lead[hit]), pa.array(cut.lead[hit]), pa.array(content, pa.binary())],
-                ["name", "print", "doc_id", "begin", "anchor", "lead", "bytes"],
-            )
-
-    found = stored(own.mapInArrow(
-        repeated, f"name long, print long, doc_id {kind}, begin long, anchor long, lead long, bytes binary"
-    ))
-    place = F.struct("doc_id", "begin", "anchor", "lead", "bytes")
-    distinct = stored(
-        found.groupBy("name", "print").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-        .select("name", "print", "n", "first.*")
+    own = _mark_copies(texts(docs, id_col, text_col).withColumn("text", F.encode("text", "UTF-8")))
+    fresh = own.where("not copy").select("doc_id", "text", F.xxhash64("doc_id").alias("seed"))
+    names = fresh.select("text").mapInArrow(_names, "name long, n int").groupBy("name").agg(F.sum("n").alias("n"))
+    repeated = spark.sparkContext.broadcast(_filter_of(names.where("n > 1").select(F.col("name").alias("key"))))
+
+    def scan(wanted, with_bytes: bool):
+        """Passages with a repeated name, with their bytes where a first one is ``wanted``."""
+
+        def passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in chunks(batches):
+                cut = Passages(batch.column("text").to_pylist())
+                hit = np.flatnonzero(_in_filter(repeated.value, cut.name))
+                start, stop = cut.start[hit].tolist(), (cut.stop[hit] + WINDOW - 1).tolist()
+                content = [cut.joined[a:b] for a, b in zip(start, stop)]
+                prints = np.fromiter(map(xxhash.xxh3_64_intdigest, content), np.uint64, len(content)).view(np.int64)
+                if with_bytes:
+                    own = np.flatnonzero(_in_filter(wanted.value, prints ^ batch.column("seed").to_numpy()[cut.text[hit]]))
+                    hit, prints, content = hit[own], prints[own], [content[i] for i in own.tolist()]
+                text = cut.text[hit]
+                begin = cut.start[hit] - cut.offsets[text]
+                last = pa.array(content, pa.binary()) if with_bytes else pa.array(cut.stop[hit] - cut.start[hit] + WINDOW - 1)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(cut.name[hit]), pa.array(prints), batch.column("doc_id").take(pa.array(text)), pa.array(begin),
+                     pa.array(cut.lead[hit]), last],
+                    ["name", "print", "doc_id", "begin", "lead", "bytes" if with_bytes else "size"],
+                )
+
+        return passages
+
+    columns = f"name long, print long, doc_id {kind}, begin long, lead long"
+    found = stored(fresh.mapInArrow(scan(None, False), f"{columns}, size long").drop("lead"))
+    firsts = stored(
+        found.groupBy("name", "print").agg(F.min(F.struct("doc_id", "begin")).alias("first"), F.count(F.lit(1)).alias("n"))
+    )
+    varied = firsts.groupBy("name").count().where("count > 1").select("name")
+    wanted = spark.sparkContext.broadcast(
+        _filter_of(firsts.join(varied, "name", "left_semi").select(F.expr("print ^ xxhash64(first.doc_id)").alias("key")))
     )
-    tasks = 1 + (distinct.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0) // TASK_BYTES
-    partly = distinct.repartition(tasks, "name").select("doc_id", "anchor", "lead", "bytes").mapInArrow(
-        _covered, f"doc_id {kind}, begin long, end long"
+    compared = stored(
+        fresh.mapInArrow(scan(wanted, True), f"{columns}, bytes binary")
+        .selectExpr("name", "doc_id", "begin + lead as anchor", "lead", "bytes")
     )
-    firsts = distinct.where("n > 1").selectExpr("name", "print", "doc_id as first_id", "begin as first_begin")
-    whole = found.select("name", "print", "doc_id", "begin", F.octet_length("bytes").alias("size")).join(
-        firsts, ["name", "print"]
-    ).where("not (doc_id <=> first_id and begin = first_begin)").selectExpr("doc_id", "begin", "begin + size as end")
+    tasks = 1 + (compared.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0) // TASK_BYTES
+    partly = compared.repartition(tasks, "name").drop("name").mapInArrow(_covered, f"doc_id {kind}, begin long, end long")
+    whole = found.join(firsts.where("n > 1"), ["name", "print"]).where(
+        "not (doc_id <=> first.doc_id and begin = first.begin)"
+    ).selectExpr("doc_id", "begin", "begin + size as end")
     ranges = partly.union(whole).groupBy(F.col("doc_id").alias("of_id")).agg(
         F.collect_list(F.struct("begin", "end")).alias("ranges")
     )
-    return own.join(ranges, F.col("doc_id").eqNullSafe(F.col("of_id")), "left").select("doc_id", "text", "ranges").mapInArrow(
+    return own.join(ranges, F.col("doc_id").eqNullSafe(F.col("of_id")), "left").select(
+        "doc_id", "text", "copy", "ranges"
+    ).mapInArrow(
         _without,
         f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
         "removed array<struct<begin:bigint,end:bigint>>",
