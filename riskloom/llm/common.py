@@ -58,12 +58,12 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
     return bytes(spark.read.format("binaryFile").load(path).select("content").first()[0])
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``CHUNK_BYTES`` of ``column`` (one row at least)."""
+def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about ``size`` bytes of ``column`` (one row at least)."""
     for batch in batches:
         if batch.num_rows == 0:
             continue
         mean = batch.column(batch.schema.get_field_index(column)).nbytes / batch.num_rows
-        rows = max(1, int(CHUNK_BYTES / max(mean, 1.0)))
+        rows = max(1, int(size / max(mean, 1.0)))
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)

@@ -23,6 +23,8 @@ PLACES = WINDOW - ANCHOR + 1
 FILTER_BITS = 28
 #: Bytes of passages that one task orders at once.
 TASK_BYTES = 16 << 20
+#: Bytes of text that are cut into passages at once, with about forty times that in working memory.
+STEP_BYTES = 4 << 20
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 LOW = np.uint64(0xFFFFFFFF)
@@ -78,7 +80,7 @@ class Passages:
 
 def _names(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Passage names with a sign for those that one step has seen more than once."""
-    for batch in chunks(batches):
+    for batch in chunks(batches, size=STEP_BYTES):
         names, counts = np.unique(Passages(batch.column("text").to_pylist()).name, return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(np.minimum(counts, 2), pa.int32())], ["name", "n"])
 
@@ -220,7 +222,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         """Passages with a repeated name, with their bytes where a first one is ``wanted``."""
 
         def passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in chunks(batches):
+            for batch in chunks(batches, size=STEP_BYTES):
                 cut = Passages(batch.column("text").to_pylist())
                 hit = np.flatnonzero(_in_filter(repeated.value, cut.name))
                 start, stop = cut.start[hit].tolist(), (cut.stop[hit] + WINDOW - 1).tolist()
