@@ -51,8 +51,7 @@ def held_out() -> F.Column:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic each document is, by a model of the labelled documents that aren't held out."""
     docs = read_table(spark, data_dir, "documents")
-    labels = read_table(spark, data_dir, "labels").where(~held_out()).select("doc_id", "toxic")
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out()))
     return toxicity_scores(docs, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "n_passages"
     )

@@ -89,49 +89,57 @@ class ToxicityModel:
         return float(toxic / (toxic + clean))
 
 
-def _word_weights(counted: Counter, toxic: Counter, share: float) -> dict[str, float]:
-    """Log-odds of each word under a Dirichlet prior, lowered by their uncertainty."""
-    usual, weights = math.log(share / (1 - share)), {}
-    for word, n in counted.items():
-        a = toxic[word] + PRIOR_TEXTS * share
-        b = n - toxic[word] + PRIOR_TEXTS * (1 - share)
-        score = math.log(a / b) - usual - CAUTION * math.sqrt(1 / a + 1 / b) - DRIFT
-        if score > -DRIFT:
-            weights[word] = score
-    return dict(sorted(weights.items(), key=lambda x: -x[1])[:MODEL_WORDS])
-
-
-def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts each word occurs, and in how many toxic ones."""
+    counted, toxic = Counter(), Counter()
+    for batch in batches:
+        for text, label in zip(batch.column("text"), batch.column("label")):
+            own = set(words(text.as_py()))
+            counted.update(own)
+            if label.as_py():
+                toxic.update(own)
+    both = [list(counted), list(counted.values()), [toxic[w] for w in counted]]
+    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(both, (pa.string(), pa.int64(), pa.int64()))], ["word", "n", "toxic"])
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Fit a model on up to ``SAMPLE_TEXTS`` labelled texts, chosen by a hash of their id.
 
-    Two thirds teach the word scores; the rest, unseen by them, set the scale.
-    Rows with a null label are left out. Without both labels nothing scores.
+    Two thirds teach the word scores: log-odds under a Dirichlet prior, lowered by
+    their uncertainty. The rest, unseen by them, set how scores are read. Null
+    labels and labels without a text are left out. Without both labels nothing scores.
     """
-    rows = (
-        texts(labelled, id_col, text_col, label=label_col)
-        .where("label is not null")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(SAMPLE_TEXTS)
+    chosen = (
+        labels.select(labels[id_col].alias("doc_id"), labels[label_col].cast("int").alias("label"))
+        .where("label is not null").orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(SAMPLE_TEXTS)
     )
-    counted, toxic, seen, held = Counter(), Counter(), Counter(), []
-    for k, row in enumerate(rows.toLocalIterator()):
-        if k % 3 == 2:
-            held.append((row.text, int(row.label)))
-            continue
-        own = set(words(row.text))
-        counted.update(own)
-        seen[int(row.label)] += 1
-        if row.label:
-            toxic.update(own)
-    share = (seen[1] + 0.5) / (seen[0] + seen[1] + 1)
-    weights = _word_weights(counted, toxic, share) if seen[0] and seen[1] else {}
-    tops = [(top_passage(t, weights), y) for t, y in held]
-    clean = np.sort([t for t, y in tops if not y])
+    rows = texts(docs, id_col, text_col).join(F.broadcast(chosen), "doc_id")
+    held = F.pmod(F.xxhash64(F.lit("held"), "doc_id"), F.lit(3)) == 2
+    learning = rows.where(~held)
+    seen = {r.label != 0: r["count"] for r in learning.groupBy((F.col("label") != 0).alias("label")).count().collect()}
+    share = (seen.get(True, 0) + 0.5) / (sum(seen.values()) + 1)
+    prior = f"{PRIOR_TEXTS} * {share}", f"{PRIOR_TEXTS} * {1 - share}"
+    scored = (
+        learning.select("text", "label").mapInArrow(_count_words, "word string, n long, toxic long")
+        .groupBy("word").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+        .selectExpr("word", f"cast(toxic + {prior[0]} as double) as a", f"cast(n - toxic + {prior[1]} as double) as b")
+        .selectExpr("word", f"ln(a / b) - {math.log(share / (1 - share))} - {CAUTION} * sqrt(1 / a + 1 / b) as score")
+        .where("score > 0").orderBy(F.desc("score"), "word").limit(MODEL_WORDS)
+    )
+    weights = {r.word: r.score - DRIFT for r in scored.collect()} if len(seen) == 2 else {}
+
+    def tops(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            best = [top_passage(t.as_py(), weights) for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(best, pa.float64())], ["label", "top"])
+
+    found = rows.where(held).select("text", "label").mapInArrow(tops, "label int, top double").collect()
+    clean = np.sort([r.top for r in found if not r.label])
     level = float(np.quantile(clean, 0.95)) if len(clean) else 0.0
     over = clean[clean > level] - level
     return ToxicityModel(
         weights, level, (len(over) + 0.5) / (len(clean) + 1), float((over.sum() + 0.25) / (len(over) + 1)), share,
-        tuple(sorted(t for t, y in tops if y)),
+        tuple(sorted(r.top for r in found if r.label)),
     )
 
 
