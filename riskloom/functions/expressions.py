@@ -56,9 +56,3 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(
         F.floor(F.unix_micros(_col(ts)) / F.lit(micros_per_day)).cast("int")
     )
-
-
-def fill_zero(c: Column | str) -> Column:
-    """Null and NaN become 0."""
-    x = _col(c)
-    return F.coalesce(F.nanvl(x, F.lit(0.0)), F.lit(0.0))

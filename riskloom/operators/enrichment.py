@@ -87,6 +87,10 @@ def derive_row_fields(filled: DataFrame) -> DataFrame:
     ).withColumn("weekend_flag", F.col("hour_of_day").isin(NIGHT_HOURS))
 
 
+#: Amounts are summed as whole multiples of one over this, in decimals: exact in any order, also below a cent.
+AMOUNT_SCALE = 1_000_000_000
+
+
 @dataclass(frozen=True)
 class AmountProfile:
     """Whole-table statistics the enrichment uses."""
@@ -99,14 +103,14 @@ class AmountProfile:
     region_rates: dict[str, float]
 
 
-def amount_profile(derived: DataFrame, amount_scale: int = 100) -> AmountProfile:
+def amount_profile(derived: DataFrame, amount_scale: int = AMOUNT_SCALE) -> AmountProfile:
     """Exact median, mean, population std (at least 1), fraud share and region fraud rates.
 
     One grouped pass gives the per-region and whole-table moments; the mean is
     summed in integer units of ``1/amount_scale`` so it is exact. The median
     comes from the exact order-statistics passes.
     """
-    cents = F.rint(F.col("Amount") * F.lit(float(amount_scale))).cast("long")
+    cents = F.rint(F.col("Amount") * F.lit(float(amount_scale))).cast("decimal(28,0)")
     rows = (
         derived.rollup("region")
         .agg(
@@ -135,7 +139,7 @@ def account_history(
     derived: DataFrame,
     median_amount: float,
     slice_seconds: float = 3600.0,
-    amount_scale: int = 100,
+    amount_scale: int = AMOUNT_SCALE,
 ) -> DataFrame:
     """Add previous_txn_count, avg_spend_rolling, merchant_txn_count, time_delta_seconds
     and txn_velocity_score, ordered per account by (Time, row_idx).
@@ -147,7 +151,7 @@ def account_history(
     base = derived.withColumns(
         {
             "_slice": F.floor(F.col("Time") / F.lit(float(slice_seconds))),
-            "_cents": F.rint(F.col("Amount") * F.lit(float(amount_scale))).cast("long"),
+            "_cents": F.rint(F.col("Amount") * F.lit(float(amount_scale))).cast("decimal(28,0)"),
         }
     )
     per_merchant = base.groupBy("account_id", "_slice", "merchant_category").agg(
@@ -237,7 +241,7 @@ ENRICHED_ORDER = [f.name for f in RAW_TRANSACTION_SCHEMA.fields] + [name for nam
 def enrich(
     raw: DataFrame,
     slice_seconds: float = 3600.0,
-    amount_scale: int = 100,
+    amount_scale: int = AMOUNT_SCALE,
     profile: AmountProfile | None = None,
 ) -> DataFrame:
     """The full enrichment: one output row per input row, in the enriched column order.

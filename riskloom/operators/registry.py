@@ -11,11 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Up to this many promotions each event is checked against every interval;
-# above it the lookup is an equi-join on the UTC day.
-NESTED_LOOP_INTERVALS_MAX = 64
-# Largest (interval, day) table that is broadcast for the day join.
-BROADCAST_SPREAD_ROWS_MAX = 1_000_000
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -76,18 +71,13 @@ def lookup_active(
     intervals: DataFrame,
     columns: dict[str, str],
     strict: bool = False,
-    interval_count: int | None = None,
-    nested_loop_max: int = NESTED_LOOP_INTERVALS_MAX,
 ) -> DataFrame:
     """Attach the promotion active at ``time_col`` to every event (left join).
 
     ``columns`` maps registry columns to the names they get on the events.
     With ``strict`` the promotion must be strictly before the event time.
-    Each event matches at most one interval. A handful of intervals is
-    broadcast and checked per event; more are spread over the UTC days they
-    cover, so the join is an equi-join on the day plus a range check (a
-    broadcast hash join while the spread table is small, a shuffle join
-    beyond that).
+    Each event matches at most one interval. Intervals are spread over the UTC
+    days they cover, so the join is an equi-join on the day plus a range check.
     """
     t = F.col(time_col)
     picked = intervals.select("start", "end", *[F.col(c).alias(out) for c, out in columns.items()])
@@ -95,17 +85,11 @@ def lookup_active(
         cond = (t > F.col("start")) & (F.col("end").isNull() | (t <= F.col("end")))
     else:
         cond = (t >= F.col("start")) & (F.col("end").isNull() | (t < F.col("end")))
-    if interval_count is None:
-        interval_count = intervals.count()
-    if interval_count <= nested_loop_max:
-        return events.join(F.broadcast(picked), cond, "left").drop("start", "end")
     last_event = events.agg(F.max(time_col)).first()[0]
     open_end = F.lit(last_event).cast("timestamp") if last_event is not None else F.col("start")
     spread = picked.withColumn(
         "_day", F.explode(F.sequence(_utc_day_number(F.col("start")), _utc_day_number(F.coalesce(F.col("end"), open_end))))
     )
-    spread_rows = spread.count()
-    right = F.broadcast(spread) if spread_rows <= BROADCAST_SPREAD_ROWS_MAX else spread
     ev = events.withColumn("_day", _utc_day_number(t))
-    joined = ev.join(right, (ev["_day"] == right["_day"]) & cond, "left")
-    return joined.drop(ev["_day"]).drop(right["_day"]).drop("start", "end")
+    joined = ev.join(spread, (ev["_day"] == spread["_day"]) & cond, "left")
+    return joined.drop(ev["_day"]).drop(spread["_day"]).drop("start", "end")

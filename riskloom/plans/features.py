@@ -149,7 +149,6 @@ def load_or_enrich(
     spark: SparkSession,
     data_dir: str,
     sources: list[str] | None = None,
-    allow_synthetic: bool = False,
 ) -> DataFrame:
     """Load the training source: the processed folder if it exists, else the raw export, enriched.
 
@@ -166,10 +165,6 @@ def load_or_enrich(
             if "amount_to_avg_ratio" in df.columns:
                 return df.select(*[F.col(f.name).cast(f.dataType) for f in ENRICHED_SCHEMA.fields])
             return E.enrich(read_card_export(spark, path))
-    if allow_synthetic:
-        from riskloom.operators.synthetic import synthetic_transactions
-
-        return E.enrich(synthetic_transactions(spark))
     raise FileNotFoundError(f"none of the training sources exists: {sources}")
 
 

@@ -68,7 +68,7 @@ def workspace(spark: SparkSession, data_dir: str) -> str:
         base = os.path.join(checkpoint_root(spark), "riskloom")
     from riskloom import __version__
 
-    key = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    key = hashlib.sha1(_hadoop(spark, data_dir)[1].toString().encode("utf-8")).hexdigest()[:12]
     return os.path.join(base, f"v{__version__}", key)
 
 
@@ -79,9 +79,21 @@ def fresh_folder(spark: SparkSession, data_dir: str, kind: str) -> str:
     return os.path.join(workspace(spark, data_dir), "runs", kind, uuid.uuid4().hex)
 
 
+def _hadoop(spark: SparkSession, path: str):
+    """The file system that Spark uses for ``path``, and the path in full."""
+    jvm = spark.sparkContext._jvm
+    plain = jvm.org.apache.hadoop.fs.Path(path)
+    fs = plain.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, fs.makeQualified(plain)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the file system that Spark uses for it."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    fs, full = _hadoop(spark, path)
+    return bool(fs.exists(full))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder on the file system that Spark uses for it."""
+    fs, full = _hadoop(spark, path)
+    return bool(fs.exists(full) and fs.getFileStatus(full).isDirectory())

@@ -18,7 +18,7 @@ class MissingColumnsError(ValueError):
 
     def __init__(self, missing: list[str]):
         self.missing = sorted(missing)
-        super().__init__(f"Dataset missing expected columns: {self.missing}")
+        super().__init__(f"the card export lacks {self.missing}")
 
 
 def check_required_columns(df: DataFrame, required: list[str] = REQUIRED_RAW_COLUMNS) -> None:

@@ -52,16 +52,3 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 def read_typed(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
     """Read table ``name`` and conform it to ``schema``."""
     return conform(read_table(spark, data_dir, name), schema)
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session has cores.
-
-    CPU-heavy row work (JSON decoding) otherwise runs on as many tasks as the
-    file has row groups. Large inputs already have more splits than cores and
-    are returned unchanged, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -77,3 +77,15 @@ def test_inject_drift_matches_sql(spark, data_dir):
     from riskloom.plans import drift
 
     assert_match(spark_pdf(drift.inject_drift(spark, data_dir)), duck(data_dir, S.INJECT_DRIFT_SQL), ["seq"])
+
+
+def test_amounts_below_a_cent_are_not_rounded(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from riskloom.operators import enrichment as E
+    from riskloom.sources.card_export import read_card_export
+    from riskloom.sources.tables import table_path
+
+    raw = read_card_export(spark, table_path(sf0001, "card_transactions")).withColumn("Amount", F.lit(0.004))
+    row = E.enrich(raw).agg(F.min("amount_to_avg_ratio").alias("lo"), F.max("amount_to_avg_ratio").alias("hi")).first()
+    assert abs(row.lo - 1) < 1e-6 and abs(row.hi - 1) < 1e-6

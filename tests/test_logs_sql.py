@@ -48,7 +48,7 @@ def test_job_matches_sql(spark, data_root, folder, name, job, sql, key):
 
 
 @pytest.mark.parametrize("strict", [False, True])
-def test_interval_lookup_paths_agree(spark, odd_dir, strict):
+def test_interval_lookup_matches_a_range_join(spark, odd_dir, strict):
     from pyspark.sql import functions as F
 
     from riskloom.operators import registry as R
@@ -57,7 +57,10 @@ def test_interval_lookup_paths_agree(spark, odd_dir, strict):
     events = monitoring.scored_events(spark, odd_dir).select("transaction_id", "event_timestamp", "stored_at")
     cols = {"model_version": "active_version"}
     a = R.lookup_active(events, "event_timestamp", R.active_intervals(reg), cols, strict=strict)
-    b = R.lookup_active(events, "event_timestamp", R.active_intervals(reg), cols, strict=strict, nested_loop_max=0)
+    spans = R.active_intervals(reg).selectExpr("start", "end", "model_version as active_version")
+    after, before = ("<", "<=") if strict else ("<=", "<")
+    inside = F.expr(f"start {after} event_timestamp and (end is null or event_timestamp {before} end)")
+    b = events.join(spans, inside, "left").drop("start", "end")
     key = ["transaction_id", "event_timestamp", "stored_at"]
     assert_match(spark_pdf(a), spark_pdf(b), key + ["active_version"])
     assert a.count() == events.count()

@@ -83,16 +83,3 @@ def test_enrichment_plan_stays_in_the_jvm(spark, sf001):
     plan = features.enriched_frame(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "SinglePartition" not in plan
-
-
-def test_synthetic_fallback_on_request(spark, tmp_path):
-    from riskloom.operators.synthetic import synthetic_transactions
-
-    raw = synthetic_transactions(spark, rows=240, fraud_ratio=0.15, seed=42)
-    rows = raw.collect()
-    assert len(rows) == 240 and sum(r["Class"] for r in rows) == 36
-    times = [r["Time"] for r in sorted(rows, key=lambda r: r["row_idx"])]
-    assert times == sorted(times) and 0 <= times[0] and times[-1] < 86400
-    assert min(r["Amount"] for r in rows) >= 1.0
-    enriched = features.load_or_enrich(spark, str(tmp_path), sources=[str(tmp_path / "none")], allow_synthetic=True)
-    assert enriched.count() == 240
