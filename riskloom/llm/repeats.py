@@ -23,6 +23,8 @@ PLACES = WINDOW - ANCHOR + 1
 FILTER_BITS = 28
 #: Bytes of passages that one task orders at once.
 TASK_BYTES = 16 << 20
+#: Distinct passages of one name that a task compares; those of a more frequent name are dealt out to several.
+NAME_PASSAGES = 20_000
 #: Bytes of text that are cut into passages at once, with about forty times that in working memory.
 STEP_BYTES = 4 << 20
 
@@ -148,20 +150,39 @@ def earlier_windows(passages: list[bytes], lead: np.ndarray) -> np.ndarray:
 
 
 def _covered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Byte ranges of first passages that windows from earlier passages cover."""
+    """Byte ranges of first passages that windows from earlier passages cover.
+
+    Where other tasks hold passages of the same name (``dealt``), the windows that
+    nothing covers here come out too, each with a hash of its content as ``key``.
+    """
     held = [b for b in batches if b.num_rows]
     if not held:
         return
     rows = pa.Table.from_batches(held).sort_by([("doc_id", "ascending"), ("anchor", "ascending")])
-    lead = rows.column("lead").to_numpy()
-    hit = earlier_windows(rows.column("bytes").to_pylist(), lead)
+    passages, ids = rows.column("bytes").to_pylist(), rows.column("doc_id").combine_chunks()
+    lead, leftmost = rows.column("lead").to_numpy(), rows.column("anchor").to_numpy() - (PLACES - 1)
+    hit = earlier_windows(passages, lead)
+
+    def ranges(row: np.ndarray, begin: np.ndarray, end: np.ndarray, keys: pa.Array) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [ids.take(pa.array(row)), pa.array(leftmost[row] + begin), pa.array(leftmost[row] + end), keys],
+            ["doc_id", "begin", "end", "key"],
+        )
+
     edge = np.diff(np.pad(hit, ((0, 0), (1, 1))).astype(np.int8), axis=1)
     (row, begin), (_, end) = np.nonzero(edge == 1), np.nonzero(edge == -1)
-    anchor = rows.column("anchor").to_numpy()[row] - (PLACES - 1)
-    yield pa.RecordBatch.from_arrays(
-        [rows.column("doc_id").take(pa.array(row)).combine_chunks(), pa.array(anchor + begin), pa.array(anchor + end - 1 + WINDOW)],
-        ["doc_id", "begin", "end"],
-    )
+    yield ranges(row, begin, end - 1 + WINDOW, pa.nulls(len(row), pa.binary()))
+
+    dealt = np.flatnonzero(rows.column("dealt").to_numpy())
+    first = PLACES - 1 - lead
+    last = first + np.fromiter(map(len, passages), np.int64, len(passages)) - WINDOW
+    for some in np.array_split(dealt, 1 + len(dealt) // 4096):
+        column = np.arange(PLACES)
+        left = ~hit[some] & (first[some, None] <= column) & (column <= last[some, None])
+        row, begin = np.nonzero(left)
+        row = some[row]
+        keys = [xxhash.xxh3_128_digest(passages[i][k : k + WINDOW]) for i, k in zip(row.tolist(), (begin - first[row]).tolist())]
+        yield ranges(row, begin, begin + WINDOW, pa.array(keys, pa.binary()))
 
 
 def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,7 +221,9 @@ def _mark_copies(own: DataFrame) -> DataFrame:
     return marked.select("doc_id", "text", F.expr("first_id is not null and not doc_id <=> first_id").alias("copy"))
 
 
-def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_passages(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", name_passages: int = NAME_PASSAGES
+) -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256, removed.
 
     ``removed`` lists the byte ranges, in UTF-8, that some string of ``WINDOW``
@@ -210,7 +233,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Copies of a whole text are told by their hash. Of the other texts, passages
     whose name no other has can't repeat and go no further. Of equal passages all
-    but the first are covered; the first is compared with others of its name.
+    but the first are covered; the first is compared with others of its name. A name
+    with over ``name_passages`` distinct passages is dealt out to several tasks,
+    whose remaining windows then meet by their hashes.
     """
     spark, kind = docs.sparkSession, docs.schema[id_col].dataType.simpleString()
     own = _mark_copies(texts(docs, id_col, text_col).withColumn("text", F.encode("text", "UTF-8")))
@@ -247,7 +272,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     firsts = stored(
         found.groupBy("name", "print").agg(F.min(F.struct("doc_id", "begin")).alias("first"), F.count(F.lit(1)).alias("n"))
     )
-    varied = firsts.groupBy("name").count().where("count > 1").select("name")
+    varied = firsts.groupBy("name").count().where("count > 1")
     wanted = spark.sparkContext.broadcast(
         _filter_of(firsts.join(varied, "name", "left_semi").select(F.expr("print ^ xxhash64(first.doc_id)").alias("key")))
     )
@@ -256,7 +281,19 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .selectExpr("name", "doc_id", "begin + lead as anchor", "lead", "bytes")
     )
     tasks = 1 + (compared.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0) // TASK_BYTES
-    partly = compared.repartition(tasks, "name").drop("name").mapInArrow(_covered, f"doc_id {kind}, begin long, end long")
+    frequent = stored(varied.where(F.col("count") > name_passages).selectExpr("name", f"ceil(count / {name_passages}) as parts"))
+    dealt = compared.join(frequent, "name", "left").selectExpr(
+        "*", "parts is not null as dealt", "coalesce(pmod(xxhash64(doc_id, anchor), parts), 0) as part"
+    )
+    judged = stored(
+        dealt.repartition(tasks, "name", "part").select("doc_id", "anchor", "lead", "bytes", F.col("dealt").cast("int"))
+        .mapInArrow(_covered, f"doc_id {kind}, begin long, end long, key binary")
+    )
+    # Each task sends a window's content once at most, so no key has more rows than there are tasks.
+    meeting = judged.where("key is not null")
+    earliest = meeting.groupBy("key").agg(F.min(F.struct("doc_id", "begin")).alias("first"), F.count(F.lit(1)).alias("n"))
+    apart = meeting.join(earliest.where("n > 1"), "key").where("not (doc_id <=> first.doc_id and begin = first.begin)")
+    partly = judged.where("key is null").union(apart.select(*judged.columns)).drop("key")
     whole = found.join(firsts.where("n > 1"), ["name", "print"]).where(
         "not (doc_id <=> first.doc_id and begin = first.begin)"
     ).selectExpr("doc_id", "begin", "begin + size as end")

@@ -9,7 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from riskloom.llm import toxicity
+from riskloom.llm import repeats, toxicity
 from riskloom.llm.exact_duplicates import exact_duplicates
 from riskloom.llm.main_text import main_texts
 from riskloom.llm.packing import packed_sequences
@@ -146,7 +146,12 @@ def test_secrets_and_masking(spark):
     assert find_spans('token:"password="abcdefghijklmnop"') == []
 
 
-def test_repeated_passages(spark, odd_texts):
+@pytest.mark.parametrize("dealt", [False, True])
+def test_repeated_passages(spark, odd_texts, dealt, monkeypatch):
+    shared = "all of these texts share a sentence of over a hundred letters, and each of them goes on in its own way; "
+    odd_texts = [*odd_texts, *[f"{i * 7919} {shared * (1 + i % 2)}{i * 104729}" * 2 for i in range(40)]]
+    if dealt:  # many small tasks, and names with more than two passages in several of them
+        monkeypatch.setattr(repeats, "TASK_BYTES", 2000)
     seen, want = set(), {}
     for i, t in enumerate(odd_texts, 1):
         data = (t or "").encode()
@@ -158,7 +163,7 @@ def test_repeated_passages(spark, odd_texts):
         kept = bytes(c for c, h in zip(data, hit) if not h)
         spans = sum(h and not (k and hit[k - 1]) for k, h in enumerate(hit))
         want[i] = (len(data), sum(hit), spans, hashlib.sha256(kept).hexdigest())
-    got = repeated_passages(table(spark, odd_texts).repartition(3)).collect()
+    got = repeated_passages(table(spark, odd_texts).repartition(3), name_passages=2 if dealt else 20_000).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == want
 
 
