@@ -125,14 +125,14 @@ def amount_profile(derived: DataFrame, amount_scale: int = AMOUNT_SCALE) -> Amou
         .collect()
     )
     total = next(r for r in rows if r["g"] == 1)
-    region_rates = {r["region"]: r["rate"] for r in rows if r["g"] == 0 and r["region"] is not None}
+    region_rates = {r["region"]: r["rate"] for r in rows if r["g"] == 0 and None not in (r["region"], r["rate"])}
     n = int(total["n"])
     if n == 0:
         return AmountProfile(0, None, None, 1.0, None, region_rates)
     mean = float(total["cents"]) / (float(amount_scale) * n)
     std = max(float(total["std"]), 1.0)
     median = exact_medians(derived, ["Amount"], {"Amount": (n, total["lo"], total["hi"])})["Amount"]
-    return AmountProfile(n, median, mean, std, float(total["rate"]), region_rates)
+    return AmountProfile(n, median, mean, std, total["rate"], region_rates)
 
 
 def account_history(

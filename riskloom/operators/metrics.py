@@ -20,8 +20,20 @@ def _ratio(num, den):
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
+def _count(condition, weight: str | None):
+    """Rows that meet the condition; with ``weight``, a column that says how many rows each row stands for."""
+    if weight is None:
+        return F.count_if(condition)
+    return F.coalesce(F.sum(F.when(condition, F.col(weight))), F.lit(0))
+
+
 def threshold_metrics(
-    df: DataFrame, group: list[str], label: str = "label", score: str = "score", threshold: float = THRESHOLD
+    df: DataFrame,
+    group: list[str],
+    label: str = "label",
+    score: str = "score",
+    threshold: float = THRESHOLD,
+    weight: str | None = None,
 ) -> DataFrame:
     """labelled_rows, positives, precision, recall and F1 at ``score >= threshold`` (4 dp).
 
@@ -30,11 +42,11 @@ def threshold_metrics(
     pos = F.col(label) == 1
     pred = F.col(score) >= F.lit(threshold)
     counts = df.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("labelled_rows"),
-        F.count_if(pos).alias("positives"),
-        F.count_if(pos & pred).alias("tp"),
-        F.count_if(~pos & pred).alias("fp"),
-        F.count_if(pos & ~pred).alias("fn"),
+        _count(F.lit(True), weight).alias("labelled_rows"),
+        _count(pos, weight).alias("positives"),
+        _count(pos & pred, weight).alias("tp"),
+        _count(~pos & pred, weight).alias("fp"),
+        _count(pos & ~pred, weight).alias("fn"),
     )
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
     return counts.select(
@@ -47,19 +59,21 @@ def threshold_metrics(
     )
 
 
-def _score_counts(df: DataFrame, group: list[str], label: str, score: str) -> DataFrame:
+def _score_counts(df: DataFrame, group: list[str], label: str, score: str, weight: str | None) -> DataFrame:
     return df.groupBy(*group, F.col(score).alias("_s")).agg(
-        F.count_if(F.col(label) == 1).alias("_pos"),
-        F.count_if(F.col(label) == 0).alias("_neg"),
+        _count(F.col(label) == 1, weight).alias("_pos"),
+        _count(F.col(label) == 0, weight).alias("_neg"),
     )
 
 
-def roc_auc(df: DataFrame, group: list[str], label: str = "label", score: str = "score") -> DataFrame:
+def roc_auc(
+    df: DataFrame, group: list[str], label: str = "label", score: str = "score", weight: str | None = None
+) -> DataFrame:
     """Share of (positive, negative) pairs ranked correctly, ties counting half (4 dp).
 
     Null when a group has no positive or no negative.
     """
-    counts = _score_counts(df, group, label, score)
+    counts = _score_counts(df, group, label, score, weight)
     below = Window.partitionBy(*group).orderBy(F.col("_s").asc()).rowsBetween(Window.unboundedPreceding, -1)
     ranked = counts.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
     pairs = F.col("_pos").cast("double") * (F.col("_neg_below").cast("double") + F.col("_neg").cast("double") / 2.0)
@@ -75,13 +89,15 @@ def roc_auc(df: DataFrame, group: list[str], label: str = "label", score: str =
     return agg.select(*group, round_half_even(auc, 4).alias("roc_auc"))
 
 
-def average_precision(df: DataFrame, group: list[str], label: str = "label", score: str = "score") -> DataFrame:
+def average_precision(
+    df: DataFrame, group: list[str], label: str = "label", score: str = "score", weight: str | None = None
+) -> DataFrame:
     """Step-wise average precision: sum over distinct scores t (descending) of
     pos(t)/P * TP(t)/N(t), with TP and N counted over scores >= t (4 dp).
 
     Null when a group has no positive.
     """
-    counts = _score_counts(df, group, label, score)
+    counts = _score_counts(df, group, label, score, weight)
     upto = Window.partitionBy(*group).orderBy(F.col("_s").desc()).rowsBetween(Window.unboundedPreceding, 0)
     ranked = counts.withColumns(
         {

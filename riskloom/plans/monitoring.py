@@ -187,8 +187,11 @@ def event_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_log_append(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Append the scored-event records to a log folder, stamping missing stored_at."""
-    folder = folder or os.path.join(session.workspace(spark, data_dir), "logs", "scored_events")
+    """Append the scored-event records to a log folder, stamping missing stored_at.
+
+    The default folder isn't that of ``batch_predict``, whose records carry more features.
+    """
+    folder = folder or os.path.join(session.workspace(spark, data_dir), "logs", "imported_events")
     appended = append_to_log(scored_events(spark, data_dir), folder, SCORED_EVENT_SCHEMA)
     return appended.select("transaction_id", "event_timestamp", "model_version", "fraud_probability", "stored_at")
 

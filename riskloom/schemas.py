@@ -183,3 +183,11 @@ RETRAIN_RESULT_SCHEMA = T.StructType(
         T.StructField("stored_at", T.TimestampType()),
     ]
 )
+
+LABEL_FEEDBACK_SCHEMA = T.StructType(
+    [
+        T.StructField("transaction_id", T.StringType()),
+        T.StructField("label", T.IntegerType()),
+        T.StructField("labelled_at", T.TimestampType()),
+    ]
+)

@@ -1,12 +1,15 @@
 """Append-only logs: scored events, drift alerts, retrain results, training runs.
 
-A log is a folder of Parquet files. Appends add files and never rewrite
-existing ones; a record keeps its ``stored_at`` when it has one and is
+A log is a folder of Parquet files. Appends add files, one subfolder per batch,
+and never rewrite existing ones; a record keeps its ``stored_at`` when it has one and is
 stamped with the append time otherwise.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,16 +36,15 @@ def stamp_stored_at(records: DataFrame) -> DataFrame:
 def append_to_log(records: DataFrame, folder: str, schema: T.StructType | None = None) -> DataFrame:
     """Append ``records`` to the log at ``folder`` and return exactly the appended rows.
 
-    The stamped batch is checkpointed first, so the rows written and the rows
-    returned are the same, including the stamp.
+    Each batch is written once, to a subfolder of its own, and read back from
+    there, so the rows returned carry the stamp that the log has.
     """
     stamped = stamp_stored_at(records)
     if schema is not None:
         stamped = conform(stamped, schema)
-    session.checkpoint_root(records.sparkSession)
-    batch = stamped.checkpoint(eager=True)
-    batch.write.mode("append").parquet(folder)
-    return batch
+    path = os.path.join(folder, f"batch=b{uuid.uuid4().hex}")
+    stamped.write.parquet(path)
+    return records.sparkSession.read.schema(stamped.schema).parquet(path)
 
 
 def _map_columns(df: DataFrame) -> list[str]:
