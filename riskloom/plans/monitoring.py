@@ -36,8 +36,11 @@ def drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_typed(spark, data_dir, ALERT_LOG, DRIFT_ALERT_SCHEMA)
 
 
-def registry(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The promotions in ``folder``, which may not exist yet, or else in the registry table."""
     session.prepare(spark)
+    if folder is not None:
+        return scan_log(spark, folder, MODEL_REGISTRY_SCHEMA)
     return read_typed(spark, data_dir, REGISTRY, MODEL_REGISTRY_SCHEMA)
 
 
