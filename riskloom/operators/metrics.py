@@ -2,16 +2,17 @@
 
 All three work on ``(group, label, score)`` rows. ROC-AUC and average
 precision first collapse rows to one row per (group, distinct score) with
-positive and negative counts, so the ordered pass that follows is bounded by
-the number of distinct scores, not by the number of rows.
+positive and negative counts. The ordered pass that follows is cut into score
+ranges, so a group's scores are spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.expressions import round_half_even
+from riskloom.operators.ordering import with_totals_before
 
 THRESHOLD = 0.5
 
@@ -66,6 +67,18 @@ def _score_counts(df: DataFrame, group: list[str], label: str, score: str, weigh
     )
 
 
+def _score_range(score: str):
+    """Number of a score's range, rising with the score.
+
+    Ranges narrow towards 0 and 1, where probabilities crowd: each spans 1/500 of
+    the distance to the nearer end.
+    """
+    s = F.col(score)
+    inner = F.when(s <= 0.5, F.floor(500 * F.ln(2 * s))).otherwise(-F.floor(500 * F.ln(2 * (1 - s))))
+    outer = F.when(s.isNull() | (s <= 0), F.lit(-1_000_000)).when(F.isnan(s) | (s >= 1), F.lit(1_000_000))
+    return outer.otherwise(inner).cast("long")
+
+
 def roc_auc(
     df: DataFrame, group: list[str], label: str = "label", score: str = "score", weight: str | None = None
 ) -> DataFrame:
@@ -74,8 +87,7 @@ def roc_auc(
     Null when a group has no positive or no negative.
     """
     counts = _score_counts(df, group, label, score, weight)
-    below = Window.partitionBy(*group).orderBy(F.col("_s").asc()).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = counts.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
+    ranked = with_totals_before(counts, _score_range("_s"), F.col("_s").asc(), {"_neg_below": "_neg"}, group)
     pairs = F.col("_pos").cast("double") * (F.col("_neg_below").cast("double") + F.col("_neg").cast("double") / 2.0)
     agg = ranked.groupBy(*group).agg(
         F.sum(pairs).alias("_good"),
@@ -98,11 +110,11 @@ def average_precision(
     Null when a group has no positive.
     """
     counts = _score_counts(df, group, label, score, weight)
-    upto = Window.partitionBy(*group).orderBy(F.col("_s").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.withColumns(
+    above = {"_pos_above": "_pos", "_neg_above": "_neg"}
+    ranked = with_totals_before(counts, -_score_range("_s"), F.col("_s").desc(), above, group).withColumns(
         {
-            "_tp": F.sum("_pos").over(upto),
-            "_all": F.sum(F.col("_pos") + F.col("_neg")).over(upto),
+            "_tp": F.col("_pos_above") + F.col("_pos"),
+            "_all": F.col("_pos_above") + F.col("_neg_above") + F.col("_pos") + F.col("_neg"),
         }
     )
     agg = ranked.groupBy(*group).agg(

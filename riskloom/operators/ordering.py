@@ -57,3 +57,29 @@ def with_ordinal(
         .withColumn(name, (F.col("_offset") + F.col("_rank")).cast("long"))
         .drop("_bucket", "_rank", "_offset", "_o_bucket", *[f"_o_{p}" for p in parts])
     )
+
+
+def with_totals_before(
+    df: DataFrame, bucket: Column, order: Column, totals: dict[str, str], partition_cols: list[str]
+) -> DataFrame:
+    """Add sums over all rows ahead of each row in ``order``: ``totals`` maps a new name to the column summed.
+
+    As in ``with_ordinal``, sums within a bucket are shifted by those of all earlier
+    buckets, which are one row each; ``bucket`` must not decrease along ``order``.
+    """
+    tagged = df.withColumn("_bucket", bucket)
+    keys = [*partition_cols, "_bucket"]
+    ahead = Window.partitionBy(*partition_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        tagged.groupBy(*keys).agg(*[F.sum(c).alias(f"_sum_{n}") for n, c in totals.items()])
+        .select(*[F.col(k).alias(f"_o_{k}") for k in keys],
+                *[F.coalesce(F.sum(f"_sum_{n}").over(ahead), F.lit(0)).alias(f"_offset_{n}") for n in totals])
+    )
+    summed = tagged.withColumns({n: F.coalesce(F.sum(c).over(within), F.lit(0)) for n, c in totals.items()})
+    same = F.lit(True)
+    for k in keys:
+        same = same & summed[k].eqNullSafe(offsets[f"_o_{k}"])
+    return summed.join(offsets, same).withColumns(
+        {n: F.col(n) + F.col(f"_offset_{n}") for n in totals}
+    ).drop("_bucket", *[f"_o_{k}" for k in keys], *[f"_offset_{n}" for n in totals])

@@ -144,6 +144,13 @@ def _filled_sql(c: str, fill: float | None) -> str:
     return f"CASE WHEN {x} IS NULL OR isnan({x}) THEN {fill_sql} ELSE {x} END"
 
 
+def scaled_sql(c: str, fill: float | None, center: float | None, scale: float) -> str:
+    """SQL for a numeric column filled, centred and scaled; 0 where fitting saw no value at all."""
+    if fill is None or center is None:
+        return "0.0D"
+    return f"({_filled_sql(c, fill)} - {dlit(center)}) / {dlit(scale)}"
+
+
 def _string_sql(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -152,11 +159,7 @@ def vector_sql(fitted: Preprocessing) -> str:
     """SQL text of the input vector (see ``vector_column``): one JVM call to build."""
     blocks = []
     if fitted.numeric:
-        parts = [
-            f"({_filled_sql(c, fill)} - {dlit(center)}) / {dlit(scale)}"
-            for c, fill, center, scale in fitted.numeric
-        ]
-        blocks.append(f"array({', '.join(parts)})")
+        blocks.append(f"array({', '.join(scaled_sql(*n) for n in fitted.numeric)})")
     for c, mode, cats in fitted.categorical:
         mode_sql = "CAST(NULL AS STRING)" if mode is None else _string_sql(mode)
         value = f"coalesce(CAST({quote(c)} AS STRING), {mode_sql})"

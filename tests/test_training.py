@@ -51,6 +51,16 @@ def test_unseen_category_gives_zero_block(spark):
     assert rows == [[-0.5, 0.0, 1.0], [1.0, 0.0, 0.0], [-0.5, 1.0, 0.0]]
 
 
+@pytest.mark.parametrize("categories", [["", "a", "b"], ["a"], []])
+def test_sparse_vectors_equal_dense_ones(spark, categories):
+    from riskloom.operators import training as Tr
+
+    fitted = P.Preprocessing([("x", 0.0, 1.0, 2.0), ("none", None, None, 1.0)], [("c", max(categories, default=None), categories), ("x", "1.0", ["3.0"])])
+    rows = [(None, None, "b"), (3.0, None, "z"), (float("nan"), 1.0, None), (1.0, None, "")]
+    df = spark.createDataFrame(rows, "x double, none double, c string").withColumn("dense", P.vector_column(fitted))
+    assert all(r.features.toArray().tolist() == r.dense for r in Tr.with_features(df, fitted).collect())
+
+
 def test_logistic_regression_quality_floor(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.1")
     scored = training.train_logistic_regression(spark, data_dir)
