@@ -72,6 +72,19 @@ def test_logistic_regression_quality_floor(spark, data_root):
     assert scored.where((F.col("fraud_probability") < 0) | (F.col("fraud_probability") > 1)).count() == 0
 
 
+@pytest.mark.parametrize("name", ["random_forest", "xgboost"])
+def test_tree_models_rank_fraud_first(spark, data_root, tmp_path, monkeypatch, name):
+    from riskloom.operators import training as Tr
+
+    # Fewer trees than in production keep the test short.
+    monkeypatch.setitem(Tr.FOREST, "numTrees", 40)
+    monkeypatch.setitem(Tr.BOOSTED, "maxIter", 15)
+    prepared = training.PreparedSplit(features.enriched_frame(spark, os.path.join(data_root, "sf0.1")))
+    scored = training.fit_and_score(prepared, name, str(tmp_path / "model")).withColumn("g", F.lit(1))
+    assert scored.count() == prepared.test_rows.count()
+    assert M.roc_auc(scored, ["g"], label="is_fraud", score="fraud_probability").first()["roc_auc"] >= 0.9
+
+
 def test_saved_model_scores_the_same(spark, sf001, tmp_path):
     from riskloom.operators import training as Tr
 
