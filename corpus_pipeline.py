@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import stored
+from riskloom.llm.common import row_key, stored
 from riskloom.llm.exact_duplicates import exact_duplicates
 from riskloom.llm.packing import packed_sequences
 from riskloom.llm.quality import quality_filter
@@ -25,15 +25,21 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one of each group of equal documents, that with the smallest id."""
-    dropped = exact_duplicates(docs, keep="smallest").where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one of each group of equal documents, that with the smallest id.
+
+    Rows delivered more than once, with the same id and text, count once.
+    """
+    keyed = docs.withColumn("_key", row_key(docs))
+    dropped = exact_duplicates(keyed, keep="smallest", id_col="_key").where("not kept").select(F.col("doc_id").alias("_key"))
+    return keyed.dropDuplicates(["_key"]).join(dropped, "_key", "left_anti").select(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one of each group of near duplicates, that with the smallest id."""
-    dropped = near_duplicates(docs, words_per_shingle=3, max_distance=2).where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("_key", row_key(docs))
+    near = near_duplicates(keyed, words_per_shingle=3, max_distance=2, id_col="_key")
+    dropped = near.where("doc_id <> component_id").select(F.col("doc_id").alias("_key"))
+    return keyed.join(dropped, "_key", "left_anti").select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

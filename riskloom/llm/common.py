@@ -31,6 +31,12 @@ def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **mor
     )
 
 
+def row_key(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """What tells rows apart by id and text. It is never null and sorts by id, rows without one last."""
+    text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
+    return F.struct(docs[id_col].isNull().alias("no_id"), docs[id_col].alias("id"), F.unhex(F.sha2(text, 256)).alias("digest"))
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z and nothing else."""
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import stored, texts
+from riskloom.llm.common import row_key, stored, texts
 
 ASSIGN = re.compile(
     r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII
@@ -103,11 +103,12 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]", owner_col: str = "sour
     """``docs`` with live secrets replaced by ``mask``; copied examples stay.
 
     Columns and their order stay; a count of characters in ``n_chars`` follows.
-    Ids must be unique; rows without an id keep their text.
+    Every row gives one row, also where ids repeat or are missing.
     """
-    live = secret_spans(docs, owner_col, id_col, text_col).selectExpr(
-        "doc_id as _masked_id", "filter(spans, s -> s.live) as _masked_spans"
-    ).where("size(_masked_spans) > 0")
+    keyed = docs.withColumn("_key", row_key(docs, id_col, text_col))
+    live = secret_spans(keyed, owner_col, "_key", text_col).selectExpr(
+        "doc_id as _masked_key", "filter(spans, s -> s.live) as _masked_spans"
+    ).where("size(_masked_spans) > 0").dropDuplicates(["_masked_key"])
     # Pieces of text between the spans; spans may overlap, so each starts after the furthest end so far.
     cut = f"""aggregate(_masked_spans, named_struct('text', '', 'at', 0L),
         (a, s) -> if(s.end <= a.at, a, named_struct(
@@ -115,9 +116,9 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]", owner_col: str = "sour
                 substring(_text, cast(a.at + 1 as int), cast(s.start - a.at as int)), _mask))),
             'at', s.end)),
         a -> concat(a.text, substring(_text, cast(a.at + 1 as int))))"""
-    joined = docs.join(live, docs[id_col] == live["_masked_id"], "left").withColumns(
+    joined = keyed.join(live, F.col("_key") == F.col("_masked_key"), "left").withColumns(
         {"_text": F.col(text_col), "_mask": F.lit(mask)}
-    ).withColumn("_new", F.when(F.col("_masked_id").isNull(), F.col("_text")).otherwise(F.expr(cut)))
-    new = {text_col: F.col("_new"), "n_chars": F.when(F.col("_masked_id").isNull(), F.col("n_chars")).otherwise(
+    ).withColumn("_new", F.when(F.col("_masked_key").isNull(), F.col("_text")).otherwise(F.expr(cut)))
+    new = {text_col: F.col("_new"), "n_chars": F.when(F.col("_masked_key").isNull(), F.col("n_chars")).otherwise(
         F.length("_new")).cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None}
     return joined.select(*[new[c].alias(c) if c in new else F.col(c) for c in docs.columns])

@@ -146,6 +146,28 @@ def test_secrets_and_masking(spark):
     assert find_spans('token:"password="abcdefghijklmnop"') == []
 
 
+def test_repeated_deliveries_count_once(spark):
+    import corpus_pipeline
+
+    # The password is made up for the test.
+    secret = 'password = "' + "k7" * 8 + '" opens the door to the cellar'
+    other = "quite another text under an id that was given out twice, on boats and harbours"
+    rows = [(4, secret)] * 3 + [(4, secret.upper()), (2, "a b c"), (4, other), (7, other), (9, "a b c"), (None, secret[::-1]), (None, secret[::-1])]
+    docs = spark.createDataFrame([(i, t, "s", len(t)) for i, t in rows], "doc_id long, text string, source string, n_chars long")
+    kept = corpus_pipeline.without_copies(spark, docs, "")
+    one_each = kept.collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in one_each) == sorted([(4, secret), (2, "a b c"), (4, other), (0, secret[::-1])])
+    assert corpus_pipeline.without_near_copies(spark, kept, "").count() == 4
+
+
+def test_masking_gives_one_row_per_row(spark):
+    secret = "token: " + "k7" * 8  # made up for the test
+    rows = [(1, secret)] * 3 + [(1, "no more"), (None, secret)]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string")
+    got = sorted((r.doc_id or 0, r.text) for r in mask_secrets(docs).collect())
+    assert got == [(0, "[secret]"), (1, "[secret]"), (1, "[secret]"), (1, "[secret]"), (1, "no more")]
+
+
 @pytest.mark.parametrize("dealt", [False, True])
 def test_repeated_passages(spark, odd_texts, dealt, monkeypatch):
     shared = "all of these texts share a sentence of over a hundred letters, and each of them goes on in its own way; "
