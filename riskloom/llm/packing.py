@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import read_bytes, stored, texts
+from riskloom.llm.common import chunks, read_bytes, stored, texts
 
 #: Open sequences of a packing task; further ones close the fullest.
 OPEN_BINS = 1024
@@ -70,7 +70,7 @@ _tokenizers: dict[int, ByteTokenizer] = {}
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The pieces to pack: doc_id, piece, start, length, ids_crc32.
+    """The pieces to pack: doc_id, piece, start, length and ids, little-endian 32-bit numbers.
 
     A document is its token ids and ``end_id``. One longer than ``length`` is cut
     into pieces of that length, the first of which takes what is left over.
@@ -82,22 +82,22 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: in
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = zlib.crc32(shared.value)
         own = _tokenizers.get(key) or _tokenizers.setdefault(key, ByteTokenizer(shared.value))
-        for batch in batches:
-            rows, piece, start, size, crc = [], [], [], [], []
+        for batch in chunks(batches):
+            rows, piece, start, size, tokens = [], [], [], [], []
             for i, text in enumerate(batch.column("text")):
                 ids = own.ids(text.as_py()) + ending
                 edges = [0, *range((len(ids) // 4 - 1) % length + 1, len(ids) // 4 + 1, length)]
                 for k, (a, b) in enumerate(zip(edges, edges[1:])):
                     rows.append(i), piece.append(k), start.append(a), size.append(b - a)
-                    crc.append(zlib.crc32(ids[4 * a : 4 * b]))
-            columns = [pa.array(piece, pa.int32()), *(pa.array(x, pa.int64()) for x in (start, size, crc))]
+                    tokens.append(ids[4 * a : 4 * b])
+            columns = [pa.array(piece, pa.int32()), *(pa.array(x, pa.int64()) for x in (start, size)), pa.array(tokens, pa.binary())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(rows, pa.int64())), *columns],
-                ["doc_id", "piece", "start", "length", "ids_crc32"],
+                ["doc_id", "piece", "start", "length", "ids"],
             )
 
     return texts(docs, id_col, text_col).mapInArrow(
-        cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"
+        cut, f"doc_id {kind}, piece int, start long, length long, ids binary"
     )
 
 
@@ -161,8 +161,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, open_bins: int = OPEN_B
 
 
 def packed_sequences(docs: DataFrame, tokenizer: str, length: int = 2048, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Where each piece of each document goes: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
+    """Each piece of each document and its place: doc_id, piece, start, length, ids, sequence_id, offset.
 
+    The ``ids`` of a sequence's pieces, joined by offset, are the sequence.
     Every document ends with token 0, so null and empty texts are pieces of one
     token. Repeated rows are packed each.
     """

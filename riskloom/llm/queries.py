@@ -81,8 +81,9 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens."""
-    return packed_sequences(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), 2048)
+    """Where all documents go in sequences of 2048 tokens, with a digest of each piece's ids."""
+    packed = packed_sequences(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), 2048)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def document_sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

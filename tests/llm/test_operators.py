@@ -197,6 +197,7 @@ def test_packing_is_gapless_and_rebuilds_every_document(spark, odd_texts):
     rows = packed_sequences(table(spark, texts), BYTES, 256).collect()
     placed, pieces = {}, {}
     for r in rows:
+        assert len(r.ids) == 4 * r.length
         placed.setdefault(r.sequence_id, []).append((r.offset, r.length))
         pieces.setdefault(r.doc_id, []).append(r)
     for own in placed.values():
@@ -205,15 +206,14 @@ def test_packing_is_gapless_and_rebuilds_every_document(spark, odd_texts):
             assert offset == at
             at += length
         assert at <= 256
-    import zlib
-
     import numpy as np
 
     for i, t in enumerate(texts, 1):
         ids = np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 0], "<u4")
         own = sorted(pieces[i], key=lambda r: r.piece)
         assert len(own) == -(-len(ids) // 256) and sum(r.length for r in own) == len(ids)
-        assert all(r.ids_crc32 == zlib.crc32(ids[r.start : r.start + r.length].tobytes()) for r in own)
+        assert b"".join(r.ids for r in own) == ids.tobytes()
+        assert all(r.ids == ids[r.start : r.start + r.length].tobytes() for r in own)
 
 
 def test_pieces_match_the_library():
