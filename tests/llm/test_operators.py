@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import repeats, toxicity
 from riskloom.llm.exact_duplicates import exact_duplicates
-from riskloom.llm.main_text import main_texts
+from riskloom.llm.main_text import main_texts, page_blocks
 from riskloom.llm.packing import packed_sequences
 from riskloom.llm.quality import quality_filter, quality_report
 from riskloom.llm.repeats import repeated_passages
@@ -266,6 +266,24 @@ def test_passages_are_maximal():
     assert toxicity.passages([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5]) == [(0, 1, 4), (2, 3, 3), (4, 11, 7)]
 
 
+@pytest.mark.parametrize("page, want", [
+    ('<body class="page right-sidebar"><nav>Menu</nav><article>All of it</article></body>', "All of it"),
+    ('<body><article class="post category-social">All of it</article></body>', "All of it"),
+    ('<body><form id="aspnetForm"><nav>Menu</nav><article>All of it</article></form></body>', "All of it"),
+    ('<body><div class="content sidebar-wrap"><main>All of it</main><aside><article>Teaser</article></aside></div></body>', "All of it"),
+    ('<body><article>All of it<div id="comments"><article>Nice</article></div></article></body>', "All of it"),
+    ('<body><div class="has related"><article>All of it</article></div></body>', "All of it"),
+])
+def test_articles_in_wrappers_stay(page, want):
+    assert " ".join(text for zone, text in page_blocks(page) if zone == "article") == want
+
+
+def test_a_form_around_a_page_without_article_is_the_page():
+    page = "<body><form><nav>Menu</nav><div>All of the text</div></form></body>"
+    assert page_blocks(page) == [("around", "Menu"), ("open", "All of the text")]
+    assert page_blocks("<body><div>All of the text</div><form>Search</form></body>")[1] == ("around", "Search")
+
+
 def test_main_text(spark):
     page = (
         "<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><nav>Home</nav>{}"
