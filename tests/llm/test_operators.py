@@ -9,7 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from riskloom.llm import repeats, toxicity
+from riskloom.llm import main_text, repeats, toxicity
 from riskloom.llm.exact_duplicates import exact_duplicates
 from riskloom.llm.main_text import main_texts, page_blocks
 from riskloom.llm.packing import packed_sequences
@@ -284,6 +284,16 @@ def test_a_form_around_a_page_without_article_is_the_page():
     assert page_blocks("<body><div>All of the text</div><form>Search</form></body>")[1] == ("around", "Search")
 
 
+@pytest.mark.parametrize("host_pages", [1000, 2])
+def test_runs_are_counted_over_a_whole_host(spark, host_pages, monkeypatch):
+    monkeypatch.setattr(main_text, "HOST_PAGES", host_pages)
+    often, twice = "this line of nine words is on three pages", "while this other line of words is on two"
+    texts = [f"tells {i} {often if i < 3 else ''} {twice if i > 9 else ''}" for i in range(12)]
+    rows = [(i, f"http://a.b/{i}", f"<body><div>{t}</div></body>") for i, t in enumerate(texts)]
+    got = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"tells {i} {twice if i > 9 else ''}".strip() for i in range(12)}
+
+
 def test_main_text(spark):
     page = (
         "<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><nav>Home</nav>{}"
