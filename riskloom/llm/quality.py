@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from riskloom.llm.common import stored, texts
 
-#: White space: blank, tab, line feed, vertical tab, form feed, carriage return.
-SPACE = r" \t\n\u000B\f\r"
+#: White space: blank, tab, line feed, vertical tab, form feed, carriage return. SQL has no escape \f.
+SPACE = r" \t\n\u000B\u000C\r"
 
 #: Statistics of a text in SQL, each from the columns before it.
 STATISTICS = {
@@ -84,20 +84,29 @@ def condition(rule: Rule, text: str) -> str:
     return f"transform(array(coalesce({text}, '')), text -> {body})[0]"
 
 
-def by_rejection_per_cost(texts: DataFrame, rules: Sequence[Rule], sample_rows: int = 500) -> list[Rule]:
+def by_rejection_per_cost(texts: DataFrame, rules: Sequence[Rule], sample_rows: int = 2000) -> list[Rule]:
     """Order rules so that those which reject most rows per second come first.
 
-    Both figures come from up to ``sample_rows`` rows with a ``text``. A row is
-    rejected when any rule rejects it, so the sample decides the time taken, never
-    the result.
+    Both figures come from up to ``sample_rows`` rows with a ``text``. Each rule
+    runs twice, so that its time holds no compiling, and the time of a job that
+    asks nothing is taken off. A row is rejected when any rule rejects it, so the
+    sample decides the time taken, never the result.
     """
-    sample = stored(texts.select("text").limit(sample_rows))
-    gain = {}
-    for rule in rules:
-        asked = sample.selectExpr(f"count_if({condition(rule, 'text')})")
+    sample = stored(texts.select("text").limit(sample_rows)).persist()
+
+    def timed(condition: str) -> tuple[int, float]:
+        asked = sample.selectExpr(f"count_if({condition})")
+        asked.first()
         began = time.perf_counter()
         rejected = asked.first()[0]
-        gain[rule.name] = rejected / (time.perf_counter() - began)
+        return rejected, time.perf_counter() - began
+
+    nothing = timed("text is null")[1]
+    gain = {}
+    for rule in rules:
+        rejected, seconds = timed(condition(rule, "text"))
+        gain[rule.name] = rejected / max(seconds - nothing, 1e-3)
+    sample.unpersist()
     return sorted(rules, key=lambda r: -gain[r.name])
 
 

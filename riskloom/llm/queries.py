@@ -53,7 +53,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out()))
     return toxicity_scores(docs, model).select(
-        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "n_passages"
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.size("passages").cast("long").alias("n_passages"),
     )
 
 

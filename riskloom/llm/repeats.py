@@ -25,6 +25,8 @@ FILTER_BITS = 28
 TASK_BYTES = 16 << 20
 #: Distinct passages of one name that a task compares; those of a more frequent name are dealt out to several.
 NAME_PASSAGES = 20_000
+#: Passages whose bytes are laid out in columns at once.
+GRID_ROWS = 4096
 #: Bytes of text that are cut into passages at once, with about forty times that in working memory.
 STEP_BYTES = 4 << 20
 
@@ -114,13 +116,12 @@ def earlier_windows(passages: list[bytes], lead: np.ndarray) -> np.ndarray:
     share ``WINDOW`` symbols start the same window.
     """
     n, columns = len(passages), PLACES - 1 + WINDOW
-    grid = np.zeros((n, columns), np.uint8)
     size = np.fromiter(map(len, passages), np.int64, n)
     shift = PLACES - 1 - lead
-    row = np.repeat(np.arange(n), size)
-    place = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size) + np.repeat(shift, size)
-    grid[row, place] = np.frombuffer(b"".join(passages), np.uint8)
-    by_column = np.ascontiguousarray(grid.T)
+    by_column = np.zeros((columns, n), np.uint8)
+    for low in range(0, n, GRID_ROWS):
+        block = b"".join([bytes(s) + p + bytes(columns - s - len(p)) for s, p in zip(shift[low : low + GRID_ROWS].tolist(), passages[low : low + GRID_ROWS])])
+        by_column[:, low : low + GRID_ROWS] = np.frombuffer(block, np.uint8).reshape(-1, columns).T
     earlier = np.zeros((PLACES, n), bool)
     order, shared = np.arange(n), np.zeros(n, np.uint8)
     for column in range(columns - 1, -1, -1):
@@ -158,15 +159,17 @@ def _covered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = [b for b in batches if b.num_rows]
     if not held:
         return
-    rows = pa.Table.from_batches(held).sort_by([("doc_id", "ascending"), ("anchor", "ascending")])
-    passages, ids = rows.column("bytes").to_pylist(), rows.column("doc_id").combine_chunks()
+    rows = pa.Table.from_batches(held).sort_by([("doc_id", "ascending"), ("digest", "ascending"), ("anchor", "ascending")])
+    del held
+    passages = rows.column("bytes").to_pylist()
+    ids, digests = (rows.column(c).combine_chunks() for c in ("doc_id", "digest"))
     lead, leftmost = rows.column("lead").to_numpy(), rows.column("anchor").to_numpy() - (PLACES - 1)
     hit = earlier_windows(passages, lead)
 
     def ranges(row: np.ndarray, begin: np.ndarray, end: np.ndarray, keys: pa.Array) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [ids.take(pa.array(row)), pa.array(leftmost[row] + begin), pa.array(leftmost[row] + end), keys],
-            ["doc_id", "begin", "end", "key"],
+            [ids.take(pa.array(row)), digests.take(pa.array(row)), pa.array(leftmost[row] + begin), pa.array(leftmost[row] + end), keys],
+            ["doc_id", "digest", "begin", "end", "key"],
         )
 
     edge = np.diff(np.pad(hit, ((0, 0), (1, 1))).astype(np.int8), axis=1)
@@ -211,14 +214,14 @@ def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _mark_copies(own: DataFrame) -> DataFrame:
-    """Add ``copy``: whether a document with a smaller id has the same text."""
+    """Add ``copy``, whether a document with a smaller id has the same text, and ``digest``, which tells texts of one id apart."""
     own = own.withColumn("hash", F.unhex(F.md5("text")))
     groups = stored(
         own.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     )
     small = groups.count() <= BROADCAST_HASHES
     marked = own.join(F.broadcast(groups) if small else groups, "hash", "left")
-    return marked.select("doc_id", "text", F.expr("first_id is not null and not doc_id <=> first_id").alias("copy"))
+    return marked.select("doc_id", F.xxhash64("hash").alias("digest"), "text", F.expr("first_id is not null and not doc_id <=> first_id").alias("copy"))
 
 
 def repeated_passages(
@@ -229,7 +232,9 @@ def repeated_passages(
     ``removed`` lists the byte ranges, in UTF-8, that some string of ``WINDOW``
     bytes covers which also starts earlier: in a document with a smaller id, or
     further ahead in the same one. Null and empty texts keep their nothing; texts
-    shorter than a window stay whole. Rows with the same id count as one document.
+    shorter than a window stay whole. Rows with the same id and text count as one
+    document; different texts under one id are documents of their own, in an order
+    that hangs on their hashes.
 
     Copies of a whole text are told by their hash. Of the other texts, passages
     whose name no other has can't repeat and go no further. Of equal passages all
@@ -239,7 +244,7 @@ def repeated_passages(
     """
     spark, kind = docs.sparkSession, docs.schema[id_col].dataType.simpleString()
     own = _mark_copies(texts(docs, id_col, text_col).withColumn("text", F.encode("text", "UTF-8")))
-    fresh = own.where("not copy").select("doc_id", "text", F.xxhash64("doc_id").alias("seed"))
+    fresh = own.where("not copy").select("doc_id", "digest", "text", F.xxhash64("doc_id", "digest").alias("seed"))
     names = fresh.select("text").mapInArrow(_names, "name long, n int").groupBy("name").agg(F.sum("n").alias("n"))
     repeated = spark.sparkContext.broadcast(_filter_of(names.where("n > 1").select(F.col("name").alias("key"))))
 
@@ -260,47 +265,49 @@ def repeated_passages(
                 begin = cut.start[hit] - cut.offsets[text]
                 last = pa.array(content, pa.binary()) if with_bytes else pa.array(cut.stop[hit] - cut.start[hit] + WINDOW - 1)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(cut.name[hit]), pa.array(prints), batch.column("doc_id").take(pa.array(text)), pa.array(begin),
-                     pa.array(cut.lead[hit]), last],
-                    ["name", "print", "doc_id", "begin", "lead", "bytes" if with_bytes else "size"],
+                    [pa.array(cut.name[hit]), pa.array(prints), *(batch.column(c).take(pa.array(text)) for c in ("doc_id", "digest")),
+                     pa.array(begin), pa.array(cut.lead[hit]), last],
+                    ["name", "print", "doc_id", "digest", "begin", "lead", "bytes" if with_bytes else "size"],
                 )
 
         return passages
 
-    columns = f"name long, print long, doc_id {kind}, begin long, lead long"
+    columns = f"name long, print long, doc_id {kind}, digest long, begin long, lead long"
     found = stored(fresh.mapInArrow(scan(None, False), f"{columns}, size long").drop("lead"))
     firsts = stored(
-        found.groupBy("name", "print").agg(F.min(F.struct("doc_id", "begin")).alias("first"), F.count(F.lit(1)).alias("n"))
+        found.groupBy("name", "print").agg(F.min(F.struct("doc_id", "digest", "begin")).alias("first"), F.count(F.lit(1)).alias("n"))
     )
     varied = firsts.groupBy("name").count().where("count > 1")
     wanted = spark.sparkContext.broadcast(
-        _filter_of(firsts.join(varied, "name", "left_semi").select(F.expr("print ^ xxhash64(first.doc_id)").alias("key")))
+        _filter_of(firsts.join(varied, "name", "left_semi").select(F.expr("print ^ xxhash64(first.doc_id, first.digest)").alias("key")))
     )
     compared = stored(
         fresh.mapInArrow(scan(wanted, True), f"{columns}, bytes binary")
-        .selectExpr("name", "doc_id", "begin + lead as anchor", "lead", "bytes")
+        .selectExpr("name", "doc_id", "digest", "begin + lead as anchor", "lead", "bytes")
     )
     tasks = 1 + (compared.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0) // TASK_BYTES
     frequent = stored(varied.where(F.col("count") > name_passages).selectExpr("name", f"ceil(count / {name_passages}) as parts"))
     dealt = compared.join(frequent, "name", "left").selectExpr(
-        "*", "parts is not null as dealt", "coalesce(pmod(xxhash64(doc_id, anchor), parts), 0) as part"
+        "*", "parts is not null as dealt", "coalesce(pmod(xxhash64(doc_id, digest, anchor), parts), 0) as part"
     )
     judged = stored(
-        dealt.repartition(tasks, "name", "part").select("doc_id", "anchor", "lead", "bytes", F.col("dealt").cast("int"))
-        .mapInArrow(_covered, f"doc_id {kind}, begin long, end long, key binary")
+        dealt.repartition(tasks, "name", "part").select("doc_id", "digest", "anchor", "lead", "bytes", F.col("dealt").cast("int"))
+        .mapInArrow(_covered, f"doc_id {kind}, digest long, begin long, end long, key binary")
     )
+    at_first = "(doc_id <=> first.doc_id and digest = first.digest and begin = first.begin)"
     # Each task sends a window's content once at most, so no key has more rows than there are tasks.
     meeting = judged.where("key is not null")
-    earliest = meeting.groupBy("key").agg(F.min(F.struct("doc_id", "begin")).alias("first"), F.count(F.lit(1)).alias("n"))
-    apart = meeting.join(earliest.where("n > 1"), "key").where("not (doc_id <=> first.doc_id and begin = first.begin)")
+    earliest = meeting.groupBy("key").agg(F.min(F.struct("doc_id", "digest", "begin")).alias("first"), F.count(F.lit(1)).alias("n"))
+    apart = meeting.join(earliest.where("n > 1"), "key").where(f"not {at_first}")
     partly = judged.where("key is null").union(apart.select(*judged.columns)).drop("key")
     whole = found.join(firsts.where("n > 1"), ["name", "print"]).where(
-        "not (doc_id <=> first.doc_id and begin = first.begin)"
-    ).selectExpr("doc_id", "begin", "begin + size as end")
-    ranges = partly.union(whole).groupBy(F.col("doc_id").alias("of_id")).agg(
+        f"not {at_first}"
+    ).selectExpr("doc_id", "digest", "begin", "begin + size as end")
+    ranges = partly.union(whole).groupBy(F.col("doc_id").alias("of_id"), F.col("digest").alias("of_digest")).agg(
         F.collect_list(F.struct("begin", "end")).alias("ranges")
     )
-    return own.join(ranges, F.col("doc_id").eqNullSafe(F.col("of_id")), "left").select(
+    same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("digest") == F.col("of_digest"))
+    return own.join(ranges, same, "left").select(
         "doc_id", "text", "copy", "ranges"
     ).mapInArrow(
         _without,

@@ -19,7 +19,7 @@ ASSIGN_WORDS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 #: Long mixed strings that only their owners' use can tell from examples.
-MIXED = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{0,200}?[0-9])[A-Za-z0-9+/_=-]{24,}")
+MIXED = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{24,}")
 #: Kinds of span, in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "mixed")
 #: A value that so many owners have is a copied example.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.common import texts
 
+PASSAGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())]))
 WORD = re.compile(r"[^\W\d_]+")
 #: Weight of the prior: a word starts as if seen in so many texts with the usual toxic share.
 PRIOR_TEXTS = 1.0
@@ -24,12 +25,10 @@ CAUTION = 2.0
 DRIFT = 1.0
 #: Most labelled texts that a model is fitted on.
 SAMPLE_TEXTS = 30_000
-#: Words kept in a model; those that score highest stay.
-MODEL_WORDS = 200_000
 
 
 def words(text: str) -> list[str]:
-    return WORD.findall(text.lower())
+    return [w.lower() for w in WORD.findall(text)]
 
 
 def passages(scores: Iterable[float]) -> list[tuple[int, int, float]]:
@@ -57,6 +56,15 @@ def passages(scores: Iterable[float]) -> list[tuple[int, int, float]]:
     return [(a, b, right - left) for a, b, left, right, _ in found]
 
 
+def toxic_passages(text: str, weight: Callable[[str, float], float]) -> list[dict]:
+    """The maximal passages of a text with their places in it."""
+    own = [weight(w, -DRIFT) for w in words(text)]
+    if not own or max(own) <= 0:
+        return []
+    spans = [m.span() for m in WORD.finditer(text)]
+    return [{"start": spans[a][0], "end": spans[b - 1][1], "score": score} for a, b, score in passages(own)]
+
+
 def top_passage(text: str, weights: dict[str, float]) -> float:
     """The score of the best passage, 0 where no word scores above zero."""
     own = [weights.get(w, -DRIFT) for w in words(text)]
@@ -106,7 +114,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     """Fit a model on up to ``SAMPLE_TEXTS`` labelled texts, chosen by a hash of their id.
 
     Two thirds teach the word scores: log-odds under a Dirichlet prior, lowered by
-    their uncertainty. The rest, unseen by them, set how scores are read. Null
+    their uncertainty; the bound on texts bounds the words. The rest, unseen by them, set how scores are read. Null
     labels and labels without a text are left out. Without both labels nothing scores.
     """
     chosen = (
@@ -124,7 +132,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         .groupBy("word").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
         .selectExpr("word", f"cast(toxic + {prior[0]} as double) as a", f"cast(n - toxic + {prior[1]} as double) as b")
         .selectExpr("word", f"ln(a / b) - {math.log(share / (1 - share))} - {CAUTION} * sqrt(1 / a + 1 / b) as score")
-        .where("score > 0").orderBy(F.desc("score"), "word").limit(MODEL_WORDS)
+        .where("score > 0")
     )
     weights = {r.word: r.score - DRIFT for r in scored.collect()} if len(seen) == 2 else {}
 
@@ -144,9 +152,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: doc_id, score from 0 to 1, n_passages and top_passage (its score).
+    """One row per document: doc_id, score from 0 to 1, and all ``passages``.
 
-    Texts without a toxic word, empty and null ones included, score 0.
+    A passage has its ``start`` and ``end`` in the text, in code points, and its own
+    ``score``; the best one decides the document's. Texts without a toxic word,
+    empty and null ones included, score 0 and have none. Repeated rows score alike.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -154,19 +164,17 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id
         model = shared.value
         get = model.weights.get
         for batch in batches:
-            tops, counts = [], []
+            tops, listed = [], []
             for text in batch.column("text"):
-                own = [get(w, -DRIFT) for w in words(text.as_py())]
-                found = passages(own) if own and max(own) > 0 else []
-                tops.append(max((p[2] for p in found), default=0.0))
-                counts.append(len(found))
+                found = toxic_passages(text.as_py(), get)
+                tops.append(max((p["score"] for p in found), default=0.0))
+                listed.append(found)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([model.probability(t) for t in tops], pa.float64()),
-                 pa.array(counts, pa.int64()), pa.array(tops, pa.float64())],
-                ["doc_id", "score", "n_passages", "top_passage"],
+                [batch.column("doc_id"), pa.array([model.probability(t) for t in tops], pa.float64()), pa.array(listed, PASSAGES)],
+                ["doc_id", "score", "passages"],
             )
 
     kind = docs.schema[id_col].dataType.simpleString()
     return texts(docs, id_col, text_col).mapInArrow(
-        score, f"doc_id {kind}, score double, n_passages long, top_passage double"
+        score, f"doc_id {kind}, score double, passages array<struct<start:bigint,end:bigint,score:double>>"
     )

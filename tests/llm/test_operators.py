@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -88,6 +89,23 @@ def test_quality_statistics_and_filter(spark, odd_texts):
     assert {r.doc_id for r in kept.collect()} == {i for i, r in report.items() if r.kept}
 
 
+def test_quality_white_space_and_real_documents(spark, sf0001):
+    odd = ["for five fifty", "a\fb\vc\td\re\nf", "f" * 60, "\f\v"]
+    got = {r.doc_id: (r.n_words, r.word_chars) for r in quality_report(table(spark, odd)).collect()}
+    assert got == {1: (3, 12), 2: (6, 6), 3: (1, 60), 4: (0, 0)}
+    docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
+    want = {}
+    for r in docs.collect():
+        found = [w.decode() for w in (r.text or "").encode().split()]
+        lines = [x for x in (r.text or "").split("\n") if x.strip(" \t\x0b\f\r")]
+        runs = Counter(zip(found, found[1:], found[2:]))
+        covered = {k + j for k in range(len(found) - 2) if runs[tuple(found[k : k + 3])] > 1 for j in range(3)}
+        symbols = sum(c in "#*$%&|<>" for c in r.text or "")
+        want[r.doc_id] = (len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(covered))
+    counted = quality_report(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    assert {r[0]: tuple(r[1:]) for r in counted.collect()} == want
+
+
 def test_near_duplicates(spark, odd_texts):
     prints = []
     for t in odd_texts:
@@ -142,6 +160,8 @@ def test_secrets_and_masking(spark):
     masked = {r.doc_id: r for r in mask_secrets(docs).collect()}
     assert masked[4].text == "é [secret]" and masked[4].n_chars == 10
     assert masked[6].text is None and masked[7].text == texts[6]
+    late = "Ab" * 150 + "7"
+    assert find_spans(f"x {late} y") == [("mixed", 2, 303, late)]
     # An assignment that ends too soon still takes its characters.
     assert find_spans('token:"password="abcdefghijklmnop"') == []
 
@@ -189,6 +209,14 @@ def test_repeated_passages(spark, odd_texts, dealt, monkeypatch):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == want
 
 
+def test_texts_under_one_id_lose_their_own_repeats_only(spark):
+    rng = random.Random(9)
+    first, own, other = ("".join(rng.choice("abcdefgh ") for _ in range(400)) for _ in range(3))
+    docs = spark.createDataFrame([(1, first), (5, own), (5, other + first[100:250])], "doc_id long, text string")
+    got = sorted((r.doc_id, r.n_bytes, r.n_removed) for r in repeated_passages(docs).collect())
+    assert got == [(1, 400, 0), (5, 400, 0), (5, 550, 150)]
+
+
 def test_packing_is_gapless_and_rebuilds_every_document(spark, odd_texts):
     from tokenizers import Tokenizer
 
@@ -260,6 +288,9 @@ def test_toxicity_on_held_out_texts(spark):
     scores = {r.doc_id: r.score for r in toxicity.toxicity_scores(df, model).collect()}
     assert all((scores[i] >= 0.7) == (i % 4 == 0) for i in range(600, 900))
     assert scores[1000] == scores[1001] == 0
+    for r in toxicity.toxicity_scores(df, model).join(df, "doc_id").where("toxic = 1").collect():
+        found = [r.text[p.start : p.end] for p in r.passages]
+        assert found and all(set(f.split()) <= {"vile", "nasty"} for f in found)
 
 
 def test_passages_are_maximal():
@@ -273,6 +304,8 @@ def test_passages_are_maximal():
     ('<body><div class="content sidebar-wrap"><main>All of it</main><aside><article>Teaser</article></aside></div></body>', "All of it"),
     ('<body><article>All of it<div id="comments"><article>Nice</article></div></article></body>', "All of it"),
     ('<body><div class="has related"><article>All of it</article></div></body>', "All of it"),
+    ('<body><article>All<p class="advert">Buy<p> of<li class="cookie-notice">Accept</li> <span class="ad">Now</span>it</article></body>', "All of it"),
+    ('<body><article>All <a title="a > b">of</a> it<aside>No</aside><script>x = "<article>"</script></article></body>', "All of it"),
 ])
 def test_articles_in_wrappers_stay(page, want):
     assert " ".join(text for zone, text in page_blocks(page) if zone == "article") == want
@@ -284,6 +317,31 @@ def test_a_form_around_a_page_without_article_is_the_page():
     assert page_blocks("<body><div>All of the text</div><form>Search</form></body>")[1] == ("around", "Search")
 
 
+def test_broken_pages_take_linear_time():
+    for part in ("<a ", '<a title="', "<script ", "<!-- ", "<div><p>", "<", "</div", "<div class='"):
+        began = time.perf_counter()
+        page_blocks("All of it" + part * (1_000_000 // len(part)))
+        assert time.perf_counter() - began < 10
+
+
+def test_the_host_decides_about_doubtful_parts_of_articles(spark):
+    page = '<body><article>Page {} tells<section class="{}">{}</section></article></body>'
+    often = "more of what we wrote on this site before today"
+    rows = [(i, page.format(i, "related-work", often)) for i in range(4)]
+    rows += [(4, page.format(4, "social-history", "only here is this told of the people who lived there"))]
+    rows += [(5, page.format(5, "related-work", "a page that came three times is still one page of its host"))] * 3
+    rows += [(6, "<body><div>This page came three times and marks no article of its own at all</div></body>")] * 3
+    df = spark.createDataFrame([(i, "http://a.b/x", h) for i, h in rows], "page_id long, url string, html string")
+    got = sorted((r.page_id, r.text) for r in main_texts(df).collect())
+    want = {i: f"Page {i} tells" for i in range(4)} | {
+        4: "Page 4 tells only here is this told of the people who lived there",
+        5: "Page 5 tells a page that came three times is still one page of its host",
+        6: "This page came three times and marks no article of its own at all",
+    }
+    assert got == sorted((i, want[i]) for i, _ in rows)
+    assert main_texts(df.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("host_pages", [1000, 2])
 def test_runs_are_counted_over_a_whole_host(spark, host_pages, monkeypatch):
     monkeypatch.setattr(main_text, "HOST_PAGES", host_pages)
