@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.exact_duplicates import exact_duplicates
+from riskloom.llm.languages import fit_languages, text_languages
 from riskloom.llm.main_text import main_texts
 from riskloom.llm.packing import packed_sequences
 from riskloom.llm.quality import quality_report
@@ -95,3 +96,11 @@ def document_sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document without passages of 100 bytes that start earlier in the corpus."""
     return repeated_passages(read_table(spark, data_dir, "documents")).drop("removed")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model of four fifths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    unseen = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = text_languages(docs, fit_languages(docs.where(~F.coalesce(unseen, F.lit(False)))))
+    return found.select("doc_id", unseen.alias("held_out"), F.col("lang").alias("lang_pred"), "score")
