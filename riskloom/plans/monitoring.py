@@ -18,7 +18,7 @@ from riskloom.schemas import (
     MONITORED_FEATURES,
     SCORED_EVENT_SCHEMA,
 )
-from riskloom.sources.event_logs import append_to_log, distinct_rows, scan_log
+from riskloom.sources.event_logs import append_to_log, distinct_rows, resets, scan_log, since_reset
 from riskloom.sources.tables import read_typed, table_path
 
 SCORED_LOG = "scored_event_log"
@@ -64,10 +64,14 @@ def active_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def current_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counters from the logs and the active model's version and quality, as one row."""
-    events = Mon.event_counts(distinct_rows(scored_events(spark, data_dir)))
-    alerts = Mon.alert_count(distinct_rows(drift_alerts(spark, data_dir)))
+def current_metrics(spark: SparkSession, data_dir: str, reset_log: str | None = None) -> DataFrame:
+    """Counters from the logs and the active model's version and quality, as one row.
+
+    With ``reset_log``, what was stored before its last reset doesn't count.
+    """
+    moments = resets(spark, reset_log)
+    events = Mon.event_counts(distinct_rows(since_reset(scored_events(spark, data_dir), moments)))
+    alerts = Mon.alert_count(distinct_rows(since_reset(drift_alerts(spark, data_dir), moments)))
     active = Mon.active_summary(R.latest_promotion(registry(spark, data_dir)))
     return events.crossJoin(alerts).crossJoin(active).select(
         "processed_events",

@@ -7,6 +7,7 @@ stamped with the append time otherwise.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -18,6 +19,9 @@ from riskloom import session
 from riskloom.sources.tables import conform
 
 
+RESET_SCHEMA = "reason string, reset_at timestamp"
+
+
 def scan_log(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Read a log with its fixed schema; a log that does not exist yet reads as empty."""
     if not session.path_exists(spark, folder):
@@ -25,6 +29,24 @@ def scan_log(spark: SparkSession, folder: str, schema: T.StructType) -> DataFram
     return conform(spark.read.parquet(folder), schema)
 
 
+def record_reset(spark: SparkSession, folder: str, reason: str) -> None:
+    """Start all counters anew that respect the resets in ``folder``."""
+    row = spark.range(1).select(F.lit(reason).alias("reason"), F.current_timestamp().alias("reset_at"))
+    row.write.mode("append").parquet(folder)
+
+
+def resets(spark: SparkSession, folder: str | None) -> list[dt.datetime]:
+    """The moments of all resets in order; none without a folder."""
+    if folder is None:
+        return []
+    return sorted(r.reset_at for r in scan_log(spark, folder, T.StructType.fromDDL(RESET_SCHEMA)).collect())
+
+
+def since_reset(records: DataFrame, moments: list[dt.datetime]) -> DataFrame:
+    """Records stored after the last reset; those without stored_at only where there was none."""
+    return records.where(F.col("stored_at") > F.lit(moments[-1])) if moments else records
+
+
 def stamp_stored_at(records: DataFrame) -> DataFrame:
     """Keep each record's stored_at, or set it to the current time when null or absent."""
     now = F.current_timestamp()
