@@ -1,6 +1,6 @@
 """DuckDB statements for what the label feedback jobs return, as a check of their results."""
 
-from riskloom.plans.monitoring_sql import DECODE_TRANSACTIONS_SQL
+from riskloom.plans.monitoring_sql import DECODE_TRANSACTIONS_SQL, VALIDATE_TRANSACTIONS_SQL
 
 _LATEST_LABELS = """latest AS (
   SELECT transaction_id, label AS feedback_label, labelled_at FROM label_feedback
@@ -72,3 +72,21 @@ SELECT transaction_id, account_id, merchant_category, transaction_type, region,
        is_fraud
 FROM ratio
 """
+
+RECONCILE_SCORING_SQL = f"""
+WITH received AS (
+  SELECT transaction_id, count(DISTINCT (topic, kafka_partition, kafka_offset)) AS deliveries, min(kafka_ts) AS first_received
+  FROM ({DECODE_TRANSACTIONS_SQL}) WHERE transaction_id IS NOT NULL GROUP BY transaction_id
+), judged AS (
+  SELECT transaction_id, bool_or(valid) AS valid FROM ({VALIDATE_TRANSACTIONS_SQL}) GROUP BY transaction_id
+), scored AS (
+  SELECT transaction_id, count(*) AS scorings, min(event_timestamp) AS first_scored
+  FROM (SELECT DISTINCT * FROM scored_event_log) WHERE transaction_id IS NOT NULL GROUP BY transaction_id
+)
+SELECT coalesce(r.transaction_id, s.transaction_id) AS transaction_id, coalesce(deliveries, 0) AS deliveries, first_received,
+       coalesce(scorings, 0) AS scorings, first_scored,
+       CASE WHEN deliveries IS NULL THEN 'unknown' WHEN scorings IS NOT NULL THEN 'scored'
+            WHEN valid THEN 'unscored' ELSE 'invalid' END AS status
+FROM received r FULL JOIN scored s ON r.transaction_id = s.transaction_id
+LEFT JOIN judged j ON j.transaction_id = r.transaction_id
+"""

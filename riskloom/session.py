@@ -22,8 +22,10 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Pin the settings every job relies on.
 
     All stored instants are UTC, and calendar days, parsed event times and
-    version stamps are UTC as well, so the session time zone is UTC.
+    version stamps are UTC as well, so the session time zone is UTC. A JSON object
+    that repeats a key is valid; its last value counts.
     """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
 

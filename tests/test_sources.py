@@ -1,12 +1,13 @@
 """Readers and writers: the raw export, logs, the enriched round trip and source selection."""
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.plans import features
-from riskloom.schemas import ENRICHED_SCHEMA, SCORED_EVENT_SCHEMA
+from riskloom.schemas import ENRICHED_SCHEMA, MESSAGE_SCHEMA, SCORED_EVENT_SCHEMA
 from riskloom.sources.card_export import MissingColumnsError, read_card_export
 from riskloom.sources.event_logs import append_to_log, distinct_rows, scan_log
 from tests.oracle import assert_match, spark_pdf
@@ -83,3 +84,28 @@ def test_enrichment_plan_stays_in_the_jvm(spark, sf001):
     plan = features.enriched_frame(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "SinglePartition" not in plan
+
+
+def test_a_delivery_that_failed_halfway_is_read_once(spark, tmp_path):
+    from riskloom.sources.topics import once, with_delivery_ids, write_topic
+
+    messages = spark.createDataFrame([(f"k{i % 7}", f"v{i % 90}") for i in range(100)] + [(None, "x")], "msg_key string, value string")
+    topic = str(tmp_path / "topic")
+    with_delivery_ids(messages, "job:4").limit(40).write.parquet(topic)  # what came through before the failure
+    write_topic(messages.repartition(5), topic, delivery="job:4")
+    write_topic(messages.limit(3), topic, delivery="job:5")
+    assert spark.read.parquet(topic).count() == 144
+    assert once(spark.read.parquet(topic)).count() == 104
+    read = Counter((r.msg_key, r.value) for r in once(spark.read.parquet(topic)).collect())
+    assert sum((read - Counter(map(tuple, messages.collect()))).values()) == 3
+
+
+def test_json_with_a_repeated_key_is_valid(spark):
+    from riskloom import session
+    from riskloom.operators.messages import decode
+
+    session.prepare(spark)
+    values = ['{"region": "a", "Amount": 1, "more": {"x": 1, "x": 2}, "region": "b"}', '{"region": "a"', "[1]"]
+    rows = [("t", 0, i, None, v, None) for i, v in enumerate(values)]
+    got = decode(spark.createDataFrame(rows, MESSAGE_SCHEMA)).orderBy("kafka_offset").collect()
+    assert [(r.parse_ok, r.region, r.Amount) for r in got] == [(True, "b", 1.0), (False, None, None), (False, None, None)]
