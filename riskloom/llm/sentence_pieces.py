@@ -190,18 +190,50 @@ class PieceModel:
 _models: dict[int, PieceModel] = {}
 
 
+def _model(definition: bytes) -> PieceModel:
+    """A model that each Python worker builds once."""
+    key = zlib.crc32(definition)
+    return _models.get(key) or _models.setdefault(key, PieceModel(definition))
+
+
+def encode_pieces(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: doc_id and ids, the whole text's SentencePiece ids. Null and empty texts have none."""
+    shared = docs.sparkSession.sparkContext.broadcast(read_bytes(docs.sparkSession, model))
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = _model(shared.value)
+        for batch in chunks(batches):
+            ids = [[int(i) for i in joined.split(b",") if i] for joined, _ in own.encode(batch.column("text").to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+
+    return texts(docs, id_col, text_col).mapInArrow(encode, f"doc_id {docs.schema[id_col].dataType.simpleString()}, ids array<int>")
+
+
+def decode_pieces(encoded: DataFrame, model: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
+    """One row per row of ids: doc_id and the text that the ids stand for. Null ids have an empty text."""
+    shared = encoded.sparkSession.sparkContext.broadcast(read_bytes(encoded.sparkSession, model))
+
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = _model(shared.value)
+        for batch in chunks(batches, "ids"):
+            found = [own.decode(ids or ()) for ids in batch.column("ids").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.string())], ["doc_id", "text"])
+
+    kind = encoded.schema[id_col].dataType.simpleString()
+    return encoded.select(encoded[id_col].alias("doc_id"), encoded[ids_col].alias("ids")).mapInArrow(decode, f"doc_id {kind}, text string")
+
+
 def sentence_pieces(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, n_tokens, ids_sha256 and decoded_sha256.
 
     ``ids_sha256`` is of the decimal ids joined by commas, ``decoded_sha256`` of the
-    text that they decode to. Null and empty texts have no ids.
+    text that they decode to. Null and empty texts have no ids; repeated rows come out alike.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_bytes(docs.sparkSession, model))
     kind = docs.schema[id_col].dataType.simpleString()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = zlib.crc32(shared.value)
-        own = _models.get(key) or _models.setdefault(key, PieceModel(shared.value))
+        own = _model(shared.value)
         for batch in chunks(batches):
             counts, ids, decoded = [], [], []
             for joined, text in own.encode(batch.column("text").to_pylist()):

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from riskloom.llm import main_text, repeats, toxicity
 from riskloom.llm.exact_duplicates import exact_duplicates
 from riskloom.llm.main_text import main_texts, page_blocks
-from riskloom.llm.packing import packed_sequences
+from riskloom.llm.packing import BestFit, packed_sequences
 from riskloom.llm.quality import quality_filter, quality_report
 from riskloom.llm.repeats import repeated_passages
 from riskloom.llm.secrets import find_spans, mask_secrets, secret_spans
-from riskloom.llm.sentence_pieces import PieceModel, sentence_pieces
+from riskloom.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces, sentence_pieces
 from riskloom.llm.simhash import near_duplicates
 from riskloom.llm.token_counts import PrefixScores, token_counts
 
@@ -258,6 +258,46 @@ def test_pieces_match_the_library():
         assert decoded.decode() == library.decode(want) == own.decode(want)
 
 
+def test_stored_ids_decode_to_the_texts(spark, odd_texts, tmp_path):
+    import sentencepiece
+
+    encode_pieces(table(spark, odd_texts), PIECES).write.parquet(str(tmp_path / "ids"))
+    stored = spark.read.parquet(str(tmp_path / "ids"))
+    decoded = {r.doc_id: r.text for r in decode_pieces(stored, PIECES).collect()}
+    digests = {r.doc_id: (r.n_tokens, r.decoded_sha256) for r in sentence_pieces(table(spark, odd_texts), PIECES).collect()}
+    library = sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    for r in stored.collect():
+        text = odd_texts[r.doc_id - 1] or ""
+        assert r.ids == library.encode(text) and decoded[r.doc_id] == library.decode(r.ids) == text
+        assert digests[r.doc_id] == (len(r.ids), hashlib.sha256(text.encode()).hexdigest())
+
+
+def test_packing_is_as_tight_as_a_search_through_all_open_bins():
+    rng = random.Random(11)
+    sizes = [rng.choice([rng.randint(1, 100), rng.randint(1, 40)]) for _ in range(3000)]
+    packer, bins, used = BestFit(100, 8), [], 0
+    for size in sizes:
+        number, offset = packer.place(size)
+        fitting = [b for b in bins if b[1] >= size]
+        if fitting:
+            least = min(left for _, left in fitting)
+            own = next(b for b in fitting if b[0] == number)  # any of the tightest
+            assert own[1] == least
+        else:
+            if len(bins) >= 8:
+                fullest = min(left for _, left in bins)
+                bins.remove(next(b for b in reversed(bins) if b[1] == fullest))
+            own = [used, 100]
+            bins.append(own)
+            used += 1
+        assert (number, offset) == (own[0], 100 - own[1])
+        bins.remove(own)
+        own[1] -= size
+        if own[1]:
+            bins.append(own)
+    assert used <= 1.1 * sum(sizes) / 100
+
+
 def test_prefix_scores_match_all_segmentations():
     scores = {"a": -2.0, "b": -2.5, "ab": -3.0, "ba": -2.2, "aba": -6.0, "bb": -4.0}
     trie = PrefixScores(scores)
