@@ -74,19 +74,26 @@ class PrefixScores:
             self.nodes, self.terminal = {"": (0.0, 0)}, {}
 
 
-def piece_scores(model: bytes) -> dict[str, float]:
-    """Log-probabilities of a SentencePiece model's pieces.
+def log_probabilities(scores: dict[str, float]) -> dict[str, float]:
+    """Log-probabilities of pieces with a model's scores.
 
-    A unigram model has its own. The pieces of a BPE model are ranked, most
-    frequent first, and the n-th gets a share in proportion to 1 / n.
+    Those of a unigram model are log-probabilities. Those of a BPE model are whole
+    numbers that only rank its pieces, most frequent first; the n-th gets a share in
+    proportion to 1 / n.
     """
+    if any(s != round(s) for s in scores.values()):
+        return scores
+    total = math.log(sum(1 / n for n in range(1, len(scores) + 1)))
+    return {piece: -math.log(n) - total for n, piece in enumerate(sorted(scores, key=lambda p: -scores[p]), 1)}
+
+
+def piece_scores(model: bytes) -> dict[str, float]:
+    """Log-probabilities of a SentencePiece model's pieces."""
     import sentencepiece
 
     sp = sentencepiece.SentencePieceProcessor(model_proto=model)
     normal = [i for i in range(sp.get_piece_size()) if not (sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i))]
-    ranked = sorted(normal, key=lambda i: -sp.get_score(i))
-    total = math.log(sum(1 / n for n in range(1, len(ranked) + 1)))
-    return {sp.id_to_piece(i): -math.log(n) - total for n, i in enumerate(ranked, 1)}
+    return log_probabilities({sp.id_to_piece(i): sp.get_score(i) for i in normal})
 
 
 _tries: dict[int, PrefixScores] = {}
@@ -96,7 +103,7 @@ def token_counts(docs: DataFrame, model: str, id_col: str = "doc_id", text_col:
     """One row per document: doc_id, n_words (white-space separated) and n_tokens.
 
     ``model`` is a SentencePiece file whose pieces mark a blank as "▁". Null and
-    empty texts have none of either.
+    empty texts have none of either; repeated rows are counted alike.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_bytes(docs.sparkSession, model))
     kind = docs.schema[id_col].dataType.simpleString()

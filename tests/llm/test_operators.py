@@ -1,6 +1,7 @@
 """Text operators against brute-force versions, libraries and round trips on small tables."""
 
 import hashlib
+import math
 import os
 import random
 import time
@@ -19,7 +20,7 @@ from riskloom.llm.repeats import repeated_passages
 from riskloom.llm.secrets import find_spans, mask_secrets, secret_spans
 from riskloom.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces, sentence_pieces
 from riskloom.llm.simhash import near_duplicates
-from riskloom.llm.token_counts import PrefixScores, token_counts
+from riskloom.llm.token_counts import PrefixScores, log_probabilities, token_counts
 
 SCHEMA = "doc_id long, text string, source string, n_chars long, hash string, row string, kept boolean"
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -315,6 +316,12 @@ def test_prefix_scores_match_all_segmentations():
     assert trie._alone("abab") == trie.count("abab")
 
 
+def test_scores_of_a_unigram_model_stay():
+    assert log_probabilities({"a": -1.5, "b": -2.0}) == {"a": -1.5, "b": -2.0}
+    ranked = log_probabilities({"b": -1.0, "a": 0.0})
+    assert abs(sum(map(math.exp, ranked.values())) - 1) < 1e-12 and ranked["a"] > ranked["b"]
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(7)
 
