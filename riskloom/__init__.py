@@ -19,4 +19,4 @@ Layout:
                  and windowed-feature jobs.
 """
 
-__version__ = "0.4.0"
+__version__ = "0.5.0"

@@ -44,10 +44,17 @@ def test_preprocess_vector_layout(spark, sf0001):
             assert r["categories"] == sorted(r["categories"])
 
 
+def preprocessing(spark, numeric, categorical):
+    """A fitted preprocessing of given statistics; ``categorical`` has (feature, mode, sorted categories)."""
+    rows = [(name, v, i) for name, _, values in categorical for i, v in enumerate(values)]
+    table = spark.createDataFrame(rows, "feature_name string, value string, place int")
+    return P.Preprocessing(numeric, [P.Categorical(n, mode, len(v), sum(map(len, v))) for n, mode, v in categorical], table)
+
+
 def test_unseen_category_gives_zero_block(spark):
-    fitted = P.Preprocessing([("x", 0.0, 1.0, 2.0)], [("c", "a", ["a", "b"])])
-    df = spark.createDataFrame([(None, "b"), (3.0, "z"), (float("nan"), None)], "x double, c string")
-    rows = [r[0] for r in df.select(P.vector_column(fitted)).collect()]
+    fitted = preprocessing(spark, [("x", 0.0, 1.0, 2.0)], [("c", "a", ["a", "b"])])
+    df = spark.createDataFrame([(None, "b"), (3.0, "z"), (float("nan"), None)], "x double, c string").coalesce(1)
+    rows = [r.features for r in P.with_dense_vector(df, fitted).collect()]
     assert rows == [[-0.5, 0.0, 1.0], [1.0, 0.0, 0.0], [-0.5, 1.0, 0.0]]
 
 
@@ -55,12 +62,24 @@ def test_unseen_category_gives_zero_block(spark):
 def test_sparse_vectors_equal_dense_ones(spark, categories):
     from riskloom.operators import training as Tr
 
-    fitted = P.Preprocessing([("x", 0.0, 1.0, 2.0), ("none", None, None, 1.0)], [("c", max(categories, default=None), categories), ("x", "1.0", ["3.0"])])
+    fitted = preprocessing(spark, [("x", 0.0, 1.0, 2.0), ("none", None, None, 1.0)], [("c", max(categories, default=None), categories), ("x", "1.0", ["3.0"])])
     rows = [(None, None, "b"), (3.0, None, "z"), (float("nan"), 1.0, None), (1.0, None, "")]
-    df = spark.createDataFrame(rows, "x double, none double, c string").withColumn("dense", P.vector_column(fitted))
+    df = P.with_dense_vector(spark.createDataFrame(rows, "x double, none double, c string"), fitted, "dense")
     assert all(r.features.toArray().tolist() == r.dense for r in Tr.with_features(df, fitted).collect())
 
 
+@pytest.mark.parametrize("broadcast", [P.BROADCAST_BYTES, 0])
+def test_many_categories_are_numbered_in_order(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(P, "BROADCAST_BYTES", broadcast)
+    df = spark.range(20_000).select("id", F.concat(F.lit("é"), F.col("id") % 7_000).alias("c"), F.lit(None).cast("string").alias("n"))
+    fitted = P.fit(df, P.FeatureSpec([], ["c", "n"]))
+    values = sorted(f"é{i}" for i in range(7_000))
+    assert [c[:3] for c in fitted.categorical] == [("c", min(f"é{i}" for i in range(6_000)), 7_000), ("n", None, 0)]
+    assert {r.value: r.place for r in fitted.categories.collect()} == {v: i for i, v in enumerate(values)}
+    placed = P.with_places(df, fitted, ["at", "none"]).collect()
+    assert len(placed) == 20_000 and all(values[r.at] == r.c and r.none == 0 for r in placed)
+
+
 def test_logistic_regression_quality_floor(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.1")
     scored = training.train_logistic_regression(spark, data_dir)
