@@ -125,6 +125,37 @@ def average_precision(
     return agg.select(*group, round_half_even(ap, 4).alias("pr_auc"))
 
 
+def cutoffs(df: DataFrame, group: str, label: str = "label", score: str = "score", amount: str = "amount") -> DataFrame:
+    """For each distinct score of a group as the threshold: events flagged (score >= threshold), fraud among
+    them, precision, recall, and the fraud amount caught and missed (4 dp).
+
+    Recall is null for a group without fraud. A null or NaN amount counts as 0.
+    """
+    fraud = F.col(label) == 1
+    # Whole units in decimals: caught and missed add up to the same at every threshold.
+    units = F.rint(F.nanvl(F.coalesce(F.col(amount).cast("double"), F.lit(0.0)), F.lit(0.0)) * 1e9).cast("decimal(28,0)")
+    counts = df.groupBy(group, F.col(score).alias("threshold")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(fraud).alias("_pos"),
+        F.sum(F.when(fraud, units).otherwise(F.lit(0))).alias("_units"),
+    )
+    above = {"_n_above": "_n", "_pos_above": "_pos", "_units_above": "_units"}
+    ranked = with_totals_before(counts, -_score_range("threshold"), F.col("threshold").desc(), above, [group])
+    totals = counts.groupBy(F.col(group).alias("_group")).agg(F.sum("_pos").alias("_all_pos"), F.sum("_units").alias("_all_units"))
+    flagged, caught = F.col("_n_above") + F.col("_n"), F.col("_pos_above") + F.col("_pos")
+    money = F.col("_units_above") + F.col("_units")
+    return ranked.join(totals, F.col(group).eqNullSafe(F.col("_group"))).select(
+        group,
+        "threshold",
+        flagged.alias("flagged_events"),
+        caught.alias("flagged_fraud"),
+        (caught / flagged).alias("precision"),
+        F.try_divide(caught, F.col("_all_pos")).alias("recall"),
+        round_half_even(money.cast("double") / 1e9, 4).alias("caught_amount"),
+        round_half_even((F.col("_all_units") - money).cast("double") / 1e9, 4).alias("missed_amount"),
+    )
+
+
 def selection_score(pr_auc, f1, recall):
     """Weighted score used to pick a winning candidate; a missing metric counts 0."""
     z = F.lit(0.0)

@@ -90,3 +90,52 @@ SELECT coalesce(r.transaction_id, s.transaction_id) AS transaction_id, coalesce(
 FROM received r FULL JOIN scored s ON r.transaction_id = s.transaction_id
 LEFT JOIN judged j ON j.transaction_id = r.transaction_id
 """
+
+THRESHOLD_TRADEOFF_SQL = f"""
+WITH {_LATEST_LABELS},
+known AS (
+  SELECT model_version, fraud_probability AS p, coalesce(feedback_label, actual_label) AS label,
+         CASE WHEN features.Amount IS NULL OR isnan(features.Amount) THEN 0 ELSE features.Amount END AS amount
+  FROM (SELECT DISTINCT * FROM scored_event_log) e LEFT JOIN latest l ON e.transaction_id = l.transaction_id
+  WHERE NOT isnan(fraud_probability) AND coalesce(feedback_label, actual_label) IN (0, 1)
+), sums AS (
+  SELECT model_version, p AS threshold, count(*) AS n, sum(label) AS fraud, sum(amount * label) AS money FROM known GROUP BY ALL
+)
+SELECT model_version, threshold, (sum(n) OVER above)::BIGINT AS flagged_events, (sum(fraud) OVER above)::BIGINT AS flagged_fraud,
+       sum(fraud) OVER above / sum(n) OVER above AS precision,
+       sum(fraud) OVER above / nullif(sum(fraud) OVER version, 0) AS recall,
+       round_even(sum(money) OVER above, 4) AS caught_amount,
+       round_even(sum(money) OVER version - sum(money) OVER above, 4) AS missed_amount
+FROM sums
+WINDOW above AS (PARTITION BY model_version ORDER BY threshold DESC), version AS (PARTITION BY model_version)
+"""
+
+POINT_IN_TIME_FEATURES_SQL = f"""
+WITH enriched AS ({ENRICH_MESSAGES_SQL}),
+before AS (
+  SELECT r.transaction_id, coalesce(avg(o.Amount), any_value(r.Amount)) AS m, coalesce(stddev_pop(o.Amount), 0) AS s
+  FROM enriched r LEFT JOIN enriched o ON o.event_time < r.event_time GROUP BY r.transaction_id
+),
+told AS (  -- each row's latest label before the time of another row
+  SELECT r.transaction_id, r.region = o.region AS same_region, arg_max(l.label, (l.labelled_at, l.label)) AS label
+  FROM enriched r JOIN enriched o ON o.event_time < r.event_time
+  JOIN label_feedback l ON l.transaction_id = o.transaction_id AND l.labelled_at < r.event_time AND l.label IN (0, 1)
+  GROUP BY r.transaction_id, o.transaction_id, same_region
+),
+rates AS (
+  SELECT transaction_id, coalesce(avg(label) FILTER (same_region), avg(label)) AS rate FROM told GROUP BY transaction_id
+),
+known AS (
+  SELECT e.* REPLACE (CASE previous_txn_count WHEN 0 THEN m ELSE avg_spend_rolling END AS avg_spend_rolling,
+                      coalesce(rate, 0) AS region_risk_score, (Amount - m) / greatest(s, 1) AS amount_zscore), m
+  FROM enriched e JOIN before USING (transaction_id) LEFT JOIN rates USING (transaction_id)
+),
+ratio AS (
+  SELECT * REPLACE (least(coalesce(Amount / nullif(CASE avg_spend_rolling WHEN 0 THEN m ELSE avg_spend_rolling END, 0), 0), 50)
+                    AS amount_to_avg_ratio)
+  FROM known
+)
+SELECT * EXCLUDE (m) REPLACE (0.45 * amount_to_avg_ratio + 0.35 * txn_velocity_score / 10 + 0.2 * region_risk_score * 10
+                              AS risk_aggregation_score)
+FROM ratio
+"""
