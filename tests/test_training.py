@@ -68,6 +68,19 @@ def test_sparse_vectors_equal_dense_ones(spark, categories):
     assert all(r.features.toArray().tolist() == r.dense for r in Tr.with_features(df, fitted).collect())
 
 
+@pytest.mark.parametrize("size", [1, 32, 33, 1_100])
+def test_forest_columns_tell_all_categories_apart(spark, size):
+    from riskloom.operators import training as Tr
+
+    values = [f"{i:05}" for i in range(size)]
+    fitted = preprocessing(spark, [("x", 0.0, 1.0, 2.0)], [("c", values[0], values)])
+    df = spark.createDataFrame([(1.0, v) for v in [*values, "unseen"]], "x double, c string")
+    codes = {tuple(r.codes.toArray()) for r in Tr.with_features(df, fitted).collect()}
+    assert len(codes) == size + 1
+    # A one-hot vector would have a column for each category.
+    assert {len(c) for c in codes} == {1 + (1 if size <= 32 else 2 if size <= 1_024 else 3)}
+
+
 @pytest.mark.parametrize("broadcast", [P.BROADCAST_BYTES, 0])
 def test_many_categories_are_numbered_in_order(spark, monkeypatch, broadcast):
     monkeypatch.setattr(P, "BROADCAST_BYTES", broadcast)
