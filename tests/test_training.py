@@ -131,6 +131,13 @@ def test_saved_model_scores_the_same(spark, sf001, tmp_path):
     assert a == b
 
 
+def test_training_rows_do_not_hang_on_the_partitions_of_the_input(spark, sf0001):
+    enriched = features.enriched_frame(spark, sf0001)
+    dealt = [training.PreparedSplit(rows).train.select("row_idx", F.spark_partition_id().alias("part")).collect() for rows in (enriched.coalesce(1), enriched.repartition(5))]
+    assert dealt[0] == dealt[1]
+    assert len({r.part for r in dealt[0]}) > 1
+
+
 def test_score_with_saved_model(spark, sf0001, tmp_path):
     from riskloom.operators import training as Tr
 
