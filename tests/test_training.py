@@ -2,6 +2,8 @@
 
 import math
 import os
+import threading
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,6 +106,19 @@ def test_logistic_regression_quality_floor(spark, data_root):
     assert scored.where((F.col("fraud_probability") < 0) | (F.col("fraud_probability") > 1)).count() == 0
 
 
+def test_candidates_learn_at_the_same_time(spark, monkeypatch):
+    meeting = threading.Barrier(3, timeout=20)
+
+    def fit(prepared, name, folder):
+        meeting.wait()
+        return prepared.rows.select(F.lit(folder).alias("folder"))
+
+    monkeypatch.setattr(training, "fit_and_score", fit)
+    folders = {"a": "1", "b": "2", "c": "3"}
+    scored = training.fit_and_score_all(SimpleNamespace(rows=spark.range(1)), folders).collect()
+    assert {r.candidate: r.folder for r in scored} == folders
+
+
 @pytest.mark.parametrize("name", ["random_forest", "xgboost"])
 def test_tree_models_rank_fraud_first(spark, data_root, tmp_path, monkeypatch, name):
     from riskloom.operators import training as Tr
