@@ -1,4 +1,4 @@
-"""Main text of web pages: their article, or what a host's other pages don't repeat."""
+"""Main text of web pages: their article, without what the pages of a host repeat."""
 
 from __future__ import annotations
 
@@ -6,15 +6,16 @@ import hashlib
 import html
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import chunks, stored
+from riskloom.llm.common import BROADCAST_HASHES, chunks, stored
 
 #: Tokens of a run that marks boilerplate, and distinct pages that must share it.
 RUN_TOKENS = 8
@@ -230,20 +231,110 @@ def _count_runs(pages: pa.Table) -> pa.Table:
     return pa.table([*own, pa.array([h for h, _ in found], pa.binary()), pa.array([n for _, n in found], pa.int64())], ["host", "part", "run", "pages"])
 
 
+def _article_words(blocks: list[tuple[str, str]]) -> list[str]:
+    return [w for zone, text in blocks if zone == "article" for w in text.split(" ")]
+
+
+def _decided(blocks: list[tuple[str, str]]) -> bool:
+    """Whether marks alone tell a page's article from what surrounds it."""
+    zones = {zone for zone, _ in blocks}
+    return "article" in zones and "doubtful" not in zones
+
+
+def _articles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The host's different articles, each once a task, and whether it has pages whose marks don't decide."""
+    seen = set()
+    for batch in chunks(batches, "html"):
+        found = []
+        for host, page in zip(batch.column("host").to_pylist(), batch.column("html")):
+            blocks = page_blocks(page.as_py())
+            article = " ".join(_article_words(blocks))
+            asking = bool(blocks) and not _decided(blocks)
+            key = hashlib.blake2b(f"{host} {asking} {article}".encode("utf-8", "surrogatepass"), digest_size=16).digest()
+            if key not in seen:
+                seen.add(key)
+                found.append((host, article, asking))
+        columns = zip(*found) if found else ([], [], [])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.bool_()))], ["host", "article", "asking"]
+        )
+
+
+def _common_runs(part: pa.Table) -> pa.Table:
+    """The runs that over half of the different articles in this part of a host share; a row without a run has their number."""
+    articles = pc.unique(part.column("article").filter(pc.not_equal(part.column("article"), "")))
+    runs: list[str | None] = [None]
+    if len(articles):
+        split = pc.split_pattern(articles, " ")
+        words, offsets = split.values, split.offsets.to_numpy()
+        _, first, counts, ends = page_runs(np.split(words.dictionary_encode().indices.to_numpy(), offsets[1:-1]))
+        least = RUN_PAGES if part.column("groups")[0].as_py() == 1 else 1
+        for i in first[(2 * counts > len(articles)) & (counts >= least)].tolist():
+            page = int(np.searchsorted(ends, i))
+            if ends[page] - i >= RUN_TOKENS:
+                runs.append(" ".join(words.slice(i - page, RUN_TOKENS).to_pylist()))
+    own = [pa.array([v] * len(runs), t) for v, t in (
+        (part.column("host")[0].as_py(), pa.string()), (len(articles), pa.int64()), (pc.any(part.column("asking")).as_py(), pa.bool_())
+    )]
+    return pa.table([*own, pa.array(runs, pa.string())], ["host", "articles", "asking", "run"])
+
+
+def _runs_of_articles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Which of the host's ``runs`` each article has, by their places in that list."""
+    for batch in chunks(batches, "html"):
+        digests, places = [], []
+        for page, runs in zip(batch.column("html"), batch.column("runs").to_pylist()):
+            words = _article_words(page_blocks(page.as_py()))
+            known = {run: i for i, run in enumerate(runs)}
+            places.append(sorted({known[" ".join(words[i : i + RUN_TOKENS])] for i in run_starts(words, known)}))
+            digests.append(hashlib.blake2b(" ".join(words).encode("utf-8", "surrogatepass"), digest_size=16).digest())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("host"), pa.array(digests, pa.binary()), pa.array(places, pa.list_(pa.int32()))], ["host", "article", "places"]
+        )
+
+
+def run_starts(words: list[str], runs: Container[str]) -> list[int]:
+    """Where one of ``runs`` starts in ``words``."""
+    firsts = {run.partition(" ")[0] for run in runs}
+    return [i for i, w in enumerate(words[: 1 - RUN_TOKENS]) if w in firsts and " ".join(words[i : i + RUN_TOKENS]) in runs]
+
+
+def without_common(blocks: list[tuple[str, str]], runs: set[str]) -> list[tuple[str, str]]:
+    """``blocks`` without those of the article that ``runs`` cover whole.
+
+    If that is more than half of the article, it is a copy of other articles, not
+    their frame, and stays.
+    """
+    words = _article_words(blocks)
+    covered = np.zeros(len(words), bool)
+    for i in run_starts(words, runs):
+        covered[i : i + RUN_TOKENS] = True
+    kept, at, gone = [], 0, 0
+    for zone, text in blocks:
+        size = text.count(" ") + 1 if zone == "article" else 0
+        if size and covered[at : at + size].all():
+            gone += size
+        else:
+            kept.append((zone, text))
+        at += size
+    return kept if 2 * gone <= len(words) else blocks
+
+
 def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of pages that their marks decide, and all blocks that are compared across the host."""
+    """The text of pages that their marks decide, and all blocks that are compared across the host, without the ``runs`` common to its articles."""
     kind = pa.list_(pa.struct([("zone", pa.string()), ("text", pa.string())]))
     for batch in chunks(batches, "html"):
         texts, compared = [], []
-        for page in batch.column("html"):
+        for page, runs in zip(batch.column("html"), batch.column("runs").to_pylist()):
             blocks = page_blocks(page.as_py())
-            zones = {zone for zone, _ in blocks}
-            decided = "article" in zones and "doubtful" not in zones
+            decided = _decided(blocks)
+            if runs:
+                blocks = without_common(blocks, set(runs))
             texts.append(" ".join(text for zone, text in blocks if zone == "article") if decided else None)
             compared.append([{"zone": z, "text": t} for z, t in blocks if not (decided and z == "article")])
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in ("page_id", "url", "digest")), pa.array(texts, pa.string()), pa.array(compared, kind)],
-            ["page_id", "url", "digest", "text", "blocks"],
+            [*(batch.column(c) for c in ("page_id", "url", "host", "digest")), pa.array(texts, pa.string()), pa.array(compared, kind)],
+            ["page_id", "url", "host", "digest", "text", "blocks"],
         )
 
 
@@ -267,32 +358,71 @@ def _unique_runs(pages: pa.Table, repeated: pa.Table) -> pa.Table:
     return kept.append_column("unique_text", pa.array(found, pa.string()))
 
 
+def common_runs(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For each host the ``runs`` on over half of its different articles (three at least), and the hosts with pages that marks don't decide.
+
+    Large hosts are dealt out to several tasks. What over half of all articles share,
+    over half share in one of the parts too; such runs are then counted on the whole host.
+    """
+    groups = F.expr(f"greatest(ceil(count(1) / {HOST_PAGES}), ceil(sum(octet_length(html)) / {HOST_BYTES}))")
+    large = pages.groupBy("host").agg(groups.alias("groups")).where("groups > 1")
+    dealt = (
+        pages.select("host", "html")
+        .mapInArrow(_articles, "host string, article string, asking boolean")
+        .join(F.broadcast(large), "host", "left")
+        .select("host", "article", "asking", F.coalesce("groups", F.lit(1)).alias("groups"))
+        .withColumn("part", F.pmod(F.xxhash64("article"), F.col("groups")))
+    )
+    found = stored(dealt.groupBy("host", "part").applyInArrow(_common_runs, "host string, articles long, asking boolean, run string"))
+    asking = found.where("run is null and asking").select("host").distinct()
+    totals = found.where("run is null").groupBy("host").agg(F.sum("articles").alias("articles"))
+    likely = stored(found.where("run is not null").groupBy("host").agg(F.sort_array(F.collect_set("run")).alias("runs")))
+    counts = (
+        _with_runs(pages.select("host", "html"), likely, "inner")
+        .mapInArrow(_runs_of_articles, "host string, article binary, places array<int>")
+        .distinct()
+        .select("host", F.explode("places").alias("place"))
+        .groupBy("host", "place")
+        .agg(F.count(F.lit(1)).alias("on_host"))
+    )
+    common = counts.join(totals, "host").where(f"2 * on_host > articles and on_host >= {RUN_PAGES}").join(likely, "host")
+    return stored(common.groupBy("host").agg(F.collect_list(F.expr("runs[place]")).alias("runs"))), asking
+
+
+def _with_runs(pages: DataFrame, runs: DataFrame, how: str) -> DataFrame:
+    """``pages`` with the ``runs`` of their host."""
+    few = (runs.agg(F.sum(F.size("runs"))).first()[0] or 0) <= BROADCAST_HASHES
+    return pages.join(F.broadcast(runs) if few else runs, "host", how)
+
+
 def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per page: page_id, url, text and n_chars.
 
-    The text of a marked article is kept whole, so articles that several pages
-    carry stay; only parts with a doubtful name go where other pages of the host
-    repeat them. A page that marks no article keeps its text outside menus and the
-    like, without runs that two further pages of its host share. Rows with the same html are
-    one page there, and each gets its text. Blocks are joined by one blank. Null and empty
-    pages have an empty text; pages without a url are compared with each other.
+    All pages of a host are compared. A marked article loses the blocks that over half
+    of the host's different articles carry, such as a notice without a telling name;
+    passages that fewer share stay, and so do copied articles. Parts with a doubtful
+    name go where other pages of the host repeat them. A page that marks no article
+    keeps its text outside menus and the like, without runs that two further pages of
+    its host share. Rows with the same html are one page there, and each gets its text.
+    Blocks are joined by one blank. Null and empty pages have an empty text; pages
+    without a url are compared with each other.
     """
     own = pages.select(
         pages[id_col].alias("page_id"), pages[url_col].cast("string").alias("url"), F.coalesce(pages[html_col].cast("string"), F.lit("")).alias("html")
-    ).withColumn("digest", F.md5("html"))
-    parsed = stored(
-        own.mapInArrow(
-            _parse,
-            f"page_id {pages.schema[id_col].dataType.simpleString()}, url string, digest string, text string, "
-            "blocks array<struct<zone:string,text:string>>",
-        ).withColumn("host", F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][^:/]*://([^/?#]*)", 1)), F.lit("")))
+    ).withColumns({
+        "digest": F.md5("html"),
+        "host": F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][^:/]*://([^/?#]*)", 1)), F.lit("")),
+    })
+    common, asking = common_runs(own)
+    kind = (
+        f"page_id {pages.schema[id_col].dataType.simpleString()}, url string, host string, digest string, text string, "
+        "blocks array<struct<zone:string,text:string>>"
     )
-    # Only hosts with a page that its marks don't decide have anything to compare.
-    asking = stored(parsed.where("text is null and size(blocks) > 0").select("host").distinct())
+    marked = _with_runs(own, common, "left")
+    # Only hosts with a page that its marks don't decide have blocks outside articles to compare.
     few = asking.count() <= BROADCAST_HOSTS
-    distinct = parsed.join(F.broadcast(asking) if few else asking, "host", "left_semi").groupBy("host", "digest").agg(
-        F.first("blocks").alias("blocks"), F.first(F.col("text").isNull()).alias("asking")
-    )
+    parsed = stored(marked.join(F.broadcast(asking) if few else asking, "host", "left_semi").mapInArrow(_parse, kind))
+    distinct = parsed.groupBy("host", "digest").agg(F.first("blocks").alias("blocks"), F.first(F.col("text").isNull()).alias("asking"))
     size = "aggregate(blocks, 0L, (n, b) -> n + octet_length(b.text))"
     sizes = distinct.groupBy("host").agg(
         F.expr(f"greatest(ceil(count(1) / {HOST_PAGES}), ceil(sum({size}) / {HOST_BYTES}), 1)").alias("groups")
@@ -304,7 +434,9 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     unique = dealt.groupBy("host", "part").cogroup(repeated.groupBy("host", "part")).applyInArrow(
         _unique_runs, "host string, digest string, unique_text string"
     )
-    decided = parsed.where("text is not null or size(blocks) = 0").select("page_id", "url", F.coalesce("text", F.lit("")).alias("text"))
+    decided = marked.mapInArrow(_parse, kind).where("text is not null or size(blocks) = 0").select(
+        "page_id", "url", F.coalesce("text", F.lit("")).alias("text")
+    )
     rest = parsed.where("text is null and size(blocks) > 0").join(unique, ["host", "digest"]).select(
         "page_id", "url", F.col("unique_text").alias("text")
     )

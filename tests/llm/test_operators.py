@@ -399,6 +399,22 @@ def test_runs_are_counted_over_a_whole_host(spark, host_pages, monkeypatch):
     assert got == {i: f"tells {i} {twice if i > 9 else ''}".strip() for i in range(12)}
 
 
+@pytest.mark.parametrize("host_pages", [1000, 2])
+def test_what_most_articles_of_a_host_carry_is_no_article_text(spark, host_pages, monkeypatch):
+    monkeypatch.setattr(main_text, "HOST_PAGES", host_pages)
+    notice, shared = "get all of our new stories by mail every morning", "a passage that three of these nine articles quote"
+    own = [" ".join(f"word{i}x{k}" for k in range(30)) for i in range(9)]
+    texts = [f"{own[i]} {shared}" if i < 3 else own[i] for i in range(9)]
+    page = "<body><nav>Menu</nav><article><p>{}</p>{}</article></body>"
+    rows = [(i, f"http://a.b/{i}", page.format(t, f"<p>{notice}</p>" if i != 4 else "")) for i, t in enumerate(texts)]
+    rows += [(20 + i, f"http://c.d/{i}", page.format(f"{own[0]} {i}", "<p>The end</p>")) for i in range(4)]  # near copies
+    rows += [(30 + i, f"http://e.f/{i}", page.format(own[i // 4], f"<p>{notice}</p>")) for i in range(8)]  # two different articles
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in main_texts(df).collect()}
+    want = dict(enumerate(texts)) | {20 + i: f"{own[0]} {i} The end" for i in range(4)}
+    assert got == want | {30 + i: f"{own[i // 4]} {notice}" for i in range(8)}
+
+
 def test_main_text(spark):
     page = (
         "<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><nav>Home</nav>{}"
